@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 
 from rawloom.operators import control as C
 from rawloom.operators import sheets as S
+from rawloom.session import checkpoint_dir
 from rawloom.sources import workbooks as W
 from rawloom.sources.tables import load_table
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by a reliable checkpoint to the shared checkpoint folder.
+
+    Used for frames that many later steps share (the decoded grid, the selection and
+    the header split): they are computed once, survive executor loss, and keep plans
+    of the derived reports small.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Landing:
     """The derived frames of one set of control tables and one landing area."""
 
@@ -105,11 +117,11 @@ class Landing:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return W.list_sheets(self.files)
+        return materialize(W.list_sheets(self.files))
 
     @cached_property
     def grid(self) -> DataFrame:
-        return W.scan_workbooks(self.files)
+        return materialize(W.scan_workbooks(self.files))
 
     # -- sheet selection and cleaning
     @cached_property
@@ -128,27 +140,29 @@ class Landing:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return S.select_entry_sheets(self.routed, self.resolved, self.detected, self.listing)
+        return materialize(S.select_entry_sheets(self.routed, self.resolved, self.detected, self.listing))
 
     @cached_property
     def chosen(self) -> DataFrame:
         """Entries with an 'ok' sheet, its index and the entry's rows to skip."""
         idx = S.attach_sheet_index(self.selected, self.sheets)
-        return idx.join(self.routed.select("pipeline_id", "entry_index", "header_rows_to_skip", "footer_rows_to_skip",
-                                           "destination_table", "table_name"), ["pipeline_id", "entry_index"])
+        return materialize(idx.join(self.routed.select("pipeline_id", "entry_index", "header_rows_to_skip",
+                                                       "footer_rows_to_skip", "destination_table", "table_name"),
+                                    ["pipeline_id", "entry_index"]))
 
     @cached_property
     def header_and_data(self) -> tuple[DataFrame, DataFrame]:
-        return S.split_header(S.sheet_rows(self.chosen, self.grid))
+        h, d = S.split_header(materialize(S.sheet_rows(self.chosen, self.grid)))
+        return materialize(h), d
 
     @cached_property
     def profile(self) -> DataFrame:
         h, d = self.header_and_data
-        return S.column_profile(h, d)
+        return materialize(S.column_profile(h, d))
 
     @cached_property
     def column_names(self) -> DataFrame:
-        return S.normalize_column_names(self.profile)
+        return materialize(S.normalize_column_names(self.profile))
 
     @cached_property
     def empty_sheets(self) -> DataFrame:

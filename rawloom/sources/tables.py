@@ -10,6 +10,7 @@ reads it is running. Old versions are kept as history; nothing is deleted.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,14 +71,26 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
         return self.spark.read.parquet(f"{self.folder(name)}/{v}")
 
-    def _next_version(self, name: str) -> str:
+    def _next_version(self, name: str, tag: str | None) -> str:
         v = self._read_pointer(name)
-        n = int(v.split("_")[-1]) + 1 if v else 1
-        return f"v_{n:06d}"
+        n = int(v.split("_")[1]) + 1 if v else 1
+        # A unique part keeps a rerun from colliding with the folder of a stopped write.
+        return f"v_{n:06d}_{uuid.uuid4().hex[:8]}" + (f"_{_SAFE.sub('-', tag)}" if tag else "")
 
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Save ``df`` as the table's new state (schema included) and return it re-read."""
-        version = self._next_version(name)
+    def tag(self, name: str) -> str | None:
+        """The tag the current version was written with (e.g. the run that wrote it)."""
+        v = self._read_pointer(name)
+        if v is None or v.count("_") < 3:
+            return None
+        return v.split("_", 3)[3]
+
+    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Save ``df`` as the table's new state (schema included) and return it re-read.
+
+        The new state lands in a fresh version folder; only a complete write moves the
+        pointer, so the state and its ``tag`` change together or not at all.
+        """
+        version = self._next_version(name, tag)
         df.write.mode("errorifexists").parquet(f"{self.folder(name)}/{version}")
         self._write_pointer(name, version)
         return self.read(name)
