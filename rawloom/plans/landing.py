@@ -71,7 +71,7 @@ class Landing:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return C.expand_sheet_mapping(self.config)
+        return materialize(C.expand_sheet_mapping(self.config))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -81,7 +81,7 @@ class Landing:
     def routed(self) -> DataFrame:
         """Valid entries with their mapping fields, source workbook and destination table."""
         ok = self.entries.filter(F.col("status") == "ok").drop("status")
-        return ok.join(self.routes, ["pipeline_id", "entry_index"])
+        return materialize(ok.join(self.routes, ["pipeline_id", "entry_index"]))
 
     @cached_property
     def source_files(self) -> DataFrame:
