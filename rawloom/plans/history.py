@@ -123,7 +123,7 @@ def duplicate_active_rows(spark: SparkSession, base_dir: str, table: str = RAW)
     h = loads.hash_of_business_values(df)
     g = (df.select(h.alias("row_hash"), "Site_Code", "etl_id")
          .groupBy("row_hash")
-         .agg(F.count(F.lit(1)).alias("copies"), F.first("Site_Code", ignorenulls=False).alias("Site_Code"),
+         .agg(F.count(F.lit(1)).alias("copies"), F.min("Site_Code").alias("Site_Code"),
               F.array_sort(F.collect_set("etl_id")).alias("etl_ids")))
     return g.filter(F.col("copies") >= 2).select("row_hash", "Site_Code", "copies", "etl_ids")
 
