@@ -103,3 +103,33 @@ class TableStore:
         current = self.read(name)
         df.select(*current.columns).write.mode("append").parquet(f"{self.folder(name)}/{v}")
         return self.read(name)
+
+
+def create_if_absent(store: TableStore, name: str, df: DataFrame) -> bool:
+    """Create ``name`` with ``df``'s schema and rows if the store lacks it; True when created."""
+    if store.exists(name):
+        return False
+    store.overwrite(name, df)
+    return True
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of a Spark catalog by (qualified) name, types kept."""
+    return spark.table(name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int = 1,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """A table of an external database through Spark's JDBC source, split into parallel range reads.
+
+    With ``partition_column`` and bounds the read runs as ``num_partitions`` tasks, each
+    fetching one range, instead of one connection pulling the whole table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()

@@ -143,3 +143,23 @@ def test_publish_rows_resets_load_id_last(spark):
     out = loads.publish_rows(t)
     assert out.columns == ["a", "B", "file_id", "IS_DELETED", "row_hash", "etl_id"]
     assert [tuple(r) for r in out.collect()] == [("1", "x", 10, "FALSE", "h", -1)]
+
+
+def test_batch_column_operators(spark):
+    from rawloom.operators import columns as K
+
+    df = spark.createDataFrame([("1", None, "N/A", " ", "x"), ("2", None, "nan", None, "y")],
+                               "`Net Sales / Unit` string, `Empty` string, `Tokens` string, ` ` string, `%` string")
+    kept = K.drop_empty_columns(df)
+    assert kept.columns == ["Net Sales / Unit", " ", "%"]
+    assert K.drop_blank_headers(kept).columns == ["Net Sales / Unit", "%"]
+    named = K.normalize_columns(K.drop_blank_headers(kept))
+    assert named.columns == ["Net_Sales_Unit"]
+    stamped = K.stamp_lineage(named, 7, 70)
+    assert stamped.columns == ["Net_Sales_Unit", "etl_id", "file_id", "is_deleted"]
+    with pytest.raises(ValueError):
+        K.stamp_lineage(stamped, 1, 2)
+    a = K.with_row_hash(spark.createDataFrame([(None, "x"), ("NULL", "x")], "a string, b string"), encoding="json")
+    assert len({r.row_hash for r in a.collect()}) == 2
+    d = K.with_row_hash(spark.createDataFrame([(None, "x"), ("NULL", "x")], "a string, b string"))
+    assert len({r.row_hash for r in d.collect()}) == 1
