@@ -24,6 +24,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import time
+from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +35,19 @@ from pyspark.sql import functions as F
 from rawloom.functions.text import unify_missing
 from rawloom.operators import control as C
 from rawloom.operators import loads
-from rawloom.plans.landing import Landing
+from rawloom.plans.landing import Landing, materialize
 from rawloom.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
+
+@contextmanager
+def _step(name: str):
+    """Log how long one step of a run took."""
+    t0 = time.perf_counter()
+    yield
+    log.info("ingest step %s took %.2fs", name, time.perf_counter() - t0)
+
 STRATEGIES = ("truncate", "soft_delete", "hash")
 REPORT_COLUMNS = ["pipeline_id", "pipeline_name", "entry_index", "source_path", "sheet_name", "destination_table",
                   "rows_loaded", "status", "reason"]
@@ -64,8 +75,7 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     named = landing.pipelines.join(runs.select("pipeline_name", "job_run_id").distinct(), "pipeline_name")
     etl = C.attach_etl_id(landing.history).select("job_run_id", "etl_id", F.col("status").alias("_etl_status"))
     cfg = landing.config.select("pipeline_id", "db_catalog")
-    problems = (C.validate_config(landing.pipelines, landing.parameters, landing.skip_marker)
-                .filter(F.col("problem") != "skipped")
+    problems = (landing.problems.filter(F.col("problem") != "skipped")
                 .groupBy("pipeline_id").agg(F.array_sort(F.collect_set("problem")).alias("_problems")))
     p = (named.join(etl, "job_run_id", "left").join(cfg, "pipeline_id", "left").join(problems, "pipeline_id", "left"))
     etl_problem = (F.when(F.col("_etl_status").isNull(), F.lit("no_etl_id"))
@@ -73,11 +83,11 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     all_problems = F.concat(F.coalesce("_problems", F.array().cast("array<string>")),
                             F.when(etl_problem.isNotNull(), F.array(etl_problem)).otherwise(F.array().cast("array<string>")))
     skipped = F.coalesce(F.col("db_catalog").contains(landing.skip_marker), F.lit(False))
-    pipes = p.select("pipeline_id", "pipeline_name", "etl_id",
+    pipes = materialize(p.select("pipeline_id", "pipeline_name", "etl_id",
                      F.when(skipped, F.lit("skipped")).when(F.size(all_problems) > 0, F.lit("failed"))
                      .otherwise(F.lit("ready")).alias("state"),
                      F.when(skipped, F.lit("skip_marker")).when(F.size(all_problems) > 0, F.array_join(all_problems, ","))
-                     .alias("_why"))
+                     .alias("_why")))
 
     head = pipes.filter(F.col("state") != "ready").select(
         "pipeline_id", "pipeline_name", F.lit(None).cast("int").alias("entry_index"),
@@ -98,13 +108,13 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     e = e.withColumn("_own", own)
     bad = e.groupBy("pipeline_id").agg(F.max(F.col("_own").isNotNull()).alias("_pfail"))
     e = e.join(bad, "pipeline_id")
-    entries = e.select(
+    entries = materialize(e.select(
         "pipeline_id", "pipeline_name", "entry_index", "source_path", "sheet_name",
         F.col("table_name").alias("destination_table"),
         F.when(F.col("_pfail"), F.lit(0)).otherwise(F.coalesce("data_rows", F.lit(0))).cast("bigint").alias("rows_loaded"),
         F.when(F.col("_pfail"), F.lit("failed")).otherwise(F.lit("ready")).alias("status"),
         F.when(F.col("_pfail"), F.coalesce(F.col("_own"), F.lit("pipeline_failed"))).alias("reason"),
-        "etl_id")
+        "etl_id"))
     report = head.unionByName(entries.drop("etl_id"))
     ready = entries.filter(F.col("status") == "ready").select("pipeline_id", "pipeline_name", "entry_index",
                                                               "source_path", "sheet_name", "destination_table",
@@ -183,6 +193,31 @@ def next_state(strategy: str, target: DataFrame | None, batch: DataFrame) -> Dat
     return loads.hash_merge(target, batch, "changed")
 
 
+def write_destinations(store: TableStore, staged: DataFrame, layout: dict[str, list[str]], strategy: str, key: str,
+                       parallel: int = 8) -> None:
+    """Write every destination once, several at a time.
+
+    Destinations are independent tables, so their jobs are submitted concurrently from
+    driver threads and share the cluster; each write is skipped when this run already
+    wrote it before a stop.
+    """
+
+    def write(table: str) -> None:
+        if store.tag(table) == key:
+            return  # written by this run before a stop
+        target = store.read(table) if store.exists(table) else None
+        store.overwrite(table, next_state(strategy, target, _batch_for(staged, table, layout[table])), tag=key)
+
+    tables = sorted(layout)
+    if len(tables) <= 1 or parallel <= 1:
+        for t in tables:
+            write(t)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+        for f in [pool.submit(write, t) for t in tables]:
+            f.result()
+
+
 def _ts(as_of: Column | str | None) -> Column:
     if as_of is None:
         return F.current_timestamp()
@@ -197,10 +232,11 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
     spark = landing.spark
     key = run_key(runs)
     ts = _ts(as_of)
-    plan = plan_run(landing, runs)
-    report = plan.report.withColumn("status", F.when(F.col("status") == "ready", F.lit("loaded"))
-                                    .otherwise(F.col("status")))
-    report = store.overwrite("_report", report, tag=key) if store.tag("_report") != key else store.read("_report")
+    with _step("plan"):
+        plan = plan_run(landing, runs)
+        report = plan.report.withColumn("status", F.when(F.col("status") == "ready", F.lit("loaded"))
+                                        .otherwise(F.col("status")))
+        report = store.overwrite("_report", report, tag=key) if store.tag("_report") != key else store.read("_report")
 
     # 2. register inputs of pipelines that passed configuration
     if not store.exists(LEDGER):
@@ -208,22 +244,21 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
     registered_pipes = plan.pipelines.filter(F.col("state") != "skipped").join(
         report.filter((F.col("entry_index").isNotNull()) | (F.col("status") == "loaded")).select("pipeline_id").distinct(),
         "pipeline_id", "left_semi")
-    files = landing.source_files.join(registered_pipes.select("pipeline_id", "etl_id"), "pipeline_id")
-    if store.tag(LEDGER) != f"{key}-registered" and store.tag(LEDGER) != f"{key}-finished":
-        arrivals = files.groupBy("path").agg(F.max("etl_id").alias("etl_id"))
-        etl_of_run = arrivals.agg(F.max("etl_id")).collect()[0][0]
-        ledger = C.register_files(store.read(LEDGER), arrivals.select("path"), ts, etl_of_run)
-        store.overwrite(LEDGER, ledger, tag=f"{key}-registered")
-    ledger = store.read(LEDGER)
+    files = materialize(landing.source_files.join(registered_pipes.select("pipeline_id", "etl_id"), "pipeline_id"))
+    with _step("register"):
+        if store.tag(LEDGER) != f"{key}-registered" and store.tag(LEDGER) != f"{key}-finished":
+            arrivals = files.groupBy("path").agg(F.max("etl_id").alias("etl_id"))
+            etl_of_run = arrivals.agg(F.max("etl_id")).collect()[0][0]
+            ledger = C.register_files(store.read(LEDGER), arrivals.select("path"), ts, etl_of_run)
+            store.overwrite(LEDGER, ledger, tag=f"{key}-registered")
+        ledger = store.read(LEDGER)
 
     # 3-4. stage once, then one write per destination
     ready = plan.ready
-    layout, staged = stage_batches(landing, ready, ledger, store, key, null_text)
-    for table, columns in sorted(layout.items()):
-        if store.tag(table) == key:
-            continue  # written by this run before a stop
-        target = store.read(table) if store.exists(table) else None
-        store.overwrite(table, next_state(strategy, target, _batch_for(staged, table, columns)), tag=key)
+    with _step("stage"):
+        layout, staged = stage_batches(landing, ready, ledger, store, key, null_text)
+    with _step("write"):
+        write_destinations(store, staged, layout, strategy, key)
 
     # 5. audit (a failure is only a warning), moves, finish the ledger
     if store.tag(AUDIT) != key:

@@ -67,7 +67,12 @@ class Landing:
 
     @cached_property
     def config(self) -> DataFrame:
-        return C.pipeline_config(self.pipelines, self.parameters)
+        return materialize(C.pipeline_config(self.pipelines, self.parameters))
+
+    @cached_property
+    def problems(self) -> DataFrame:
+        """Configuration problems per pipeline (see ``validate_config``)."""
+        return materialize(C.validate_config(self.pipelines, self.parameters, self.skip_marker))
 
     @cached_property
     def entries(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Decoding one Office Open XML workbook into sheet rows of cell text.
 
 This is the per-file step of the distributed workbook scan: it runs inside Spark tasks
-(``mapInArrow``), one file at a time, using only the standard library (``zipfile`` and
-streaming ``xml.etree`` parsing). Cell text follows what a spreadsheet reader renders:
+(``mapInArrow``), one file at a time, using only the standard library: ``zipfile``,
+``xml.etree`` for the small index parts and a streaming ``expat`` parse for sheets. Cell text follows what a spreadsheet reader renders:
 
 * strings as stored, untrimmed; shared, inline and rich-text strings (runs joined)
 * numbers in shortest round-trip form, whole numbers without fraction ('5', '1.5')
@@ -19,6 +19,7 @@ import posixpath
 import re
 import zipfile
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 # Upper bound on the decompressed size of one workbook, against zip bombs.
 MAX_UNCOMPRESSED_BYTES = 1 << 31
@@ -244,41 +245,20 @@ class Workbook:
         """Yield (row_index, cells) for rows 0..last non-empty row; blank inner rows as []."""
         if part is None or part not in self.names:
             raise WorkbookError(f"sheet part {part} not found")
-        rows: dict[int, dict[int, str]] = {}
-        row_i = -1
-        col_i = -1
+        handler = _SheetHandler(self)
+        parser = expat.ParserCreate(namespace_separator="}")
+        parser.buffer_text = True
+        parser.StartElementHandler = handler.start
+        parser.EndElementHandler = handler.end
+        parser.CharacterDataHandler = handler.chars
         try:
             with self.zip.open(part) as fh:
-                for event, el in ET.iterparse(fh, events=("start", "end")):
-                    tag = _local(el.tag)
-                    if event == "start":
-                        if tag == "row":
-                            r = el.get("r")
-                            row_i = int(r) - 1 if r and r.isdigit() else row_i + 1
-                            col_i = -1
-                        continue
-                    if tag == "c":
-                        ref = el.get("r")
-                        m = _REF.match(ref) if ref else None
-                        col_i = column_index(m.group(1)) if m else col_i + 1
-                        v = None
-                        inline = None
-                        for child in el:
-                            ct = _local(child.tag)
-                            if ct == "v":
-                                v = child.text
-                            elif ct == "is":
-                                inline = _string_item(child)
-                        text = self._cell_text(el.get("t"), el.get("s"), v, inline)
-                        if text is not None:
-                            rows.setdefault(row_i, {})[col_i] = text
-                        el.clear()
-                    elif tag == "row":
-                        el.clear()
-        except ET.ParseError as exc:
+                parser.ParseFile(fh)
+        except expat.ExpatError as exc:
             raise WorkbookError(f"malformed XML in {part}: {exc}") from exc
         except (zipfile.BadZipFile, OSError, EOFError) as exc:
             raise WorkbookError(f"corrupt part {part}: {exc}") from exc
+        rows = handler.rows
         if not rows:
             return
         last = max(rows)
@@ -291,6 +271,79 @@ class Workbook:
             yield i, [cells.get(j) for j in range(width)]
 
 
+class _SheetHandler:
+    """Streaming (expat) collection of non-empty cell texts of one worksheet part.
+
+    Only elements that matter are tracked: rows, cells, values and inline strings
+    (phonetic runs left out). Memory holds the non-empty cells only, never a tree.
+    """
+
+    def __init__(self, wb: Workbook):
+        self.wb = wb
+        self.rows: dict[int, dict[int, str]] = {}
+        self.row_i = -1
+        self.col_i = -1
+        self.t = self.s = None
+        self.buf: list[str] | None = None
+        self.v: str | None = None
+        self.inline: list[str] | None = None
+        self.phonetic = 0
+        self.names: dict[str, str] = {}
+
+    def _local(self, name: str) -> str:
+        n = self.names.get(name)
+        if n is None:
+            n = self.names[name] = name.rsplit("}", 1)[-1].rsplit(":", 1)[-1]
+        return n
+
+    def start(self, name, attrs):
+        tag = self._local(name)
+        if tag == "c":
+            ref = attrs.get("r")
+            m = _REF.match(ref) if ref else None
+            self.col_i = column_index(m.group(1)) if m else self.col_i + 1
+            self.t = attrs.get("t")
+            self.s = attrs.get("s")
+            self.v = None
+            self.inline = None
+        elif tag == "v":
+            self.buf = []
+        elif tag == "row":
+            r = attrs.get("r")
+            self.row_i = int(r) - 1 if r and r.isdigit() else self.row_i + 1
+            self.col_i = -1
+        elif tag == "is":
+            self.inline = []
+        elif tag == "rPh":
+            self.phonetic += 1
+        elif tag == "t" and self.inline is not None and not self.phonetic:
+            self.buf = []
+
+    def end(self, name):
+        tag = self._local(name)
+        if tag == "v":
+            self.v = "".join(self.buf) if self.buf is not None else None
+            self.buf = None
+        elif tag == "t" and self.buf is not None and self.inline is not None:
+            self.inline.append("".join(self.buf))
+            self.buf = None
+        elif tag == "rPh":
+            self.phonetic -= 1
+        elif tag == "c":
+            inline = "".join(self.inline) if self.inline is not None else None
+            text = self.wb._cell_text(self.t, self.s, self.v, inline)
+            if text is not None:
+                row = self.rows.get(self.row_i)
+                if row is None:
+                    row = self.rows[self.row_i] = {}
+                row[self.col_i] = text
+            self.inline = None
+
+    def chars(self, data):
+        if self.buf is not None:
+            self.buf.append(data)
+
+
 def _string_item(el) -> str:
     """Text of a shared or inline string item: plain text or rich-text runs joined (phonetic runs left out)."""
     parts = []
