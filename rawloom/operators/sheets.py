@@ -261,3 +261,28 @@ def footer_total_rows(grid: DataFrame) -> DataFrame:
     return tot.join(last, ["path", "sheet_index"], "left").select(
         "path", "sheet_index", "sheet_name", "row_index",
         (F.col("row_index") >= F.coalesce("_last", F.col("row_index"))).alias("last_row"))
+
+
+def landing_scan_errors(grid: DataFrame, listing: DataFrame) -> DataFrame:
+    """Files of the landing area that are not readable workbooks, with the reason and size."""
+    bad = grid.filter(F.col("error").isNotNull()).select("path", "error").distinct()
+    return bad.join(listing, "path", "left").select("path", "modification_time", "length", "error")
+
+
+def destination_column_drift(names: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per destination table and column: how many of its feeding entries carry the column.
+
+    A column carried by fewer entries than feed the table loads as NULL for the others;
+    ``spellings`` are the raw headers behind it. Column names match ignoring case, as the
+    union of a destination's batches does.
+    """
+    e = entries.select(*ENTRY, "table_name").filter(F.col("table_name").isNotNull())
+    n = names.filter(F.col("column_name").isNotNull()).join(e, ENTRY)
+    feeders = e.groupBy("table_name").agg(F.count(F.lit(1)).alias("entries"))
+    per_col = n.groupBy("table_name", F.lower("column_name").alias("_key")).agg(
+        F.min("column_name").alias("column_name"),
+        F.count_distinct(*[F.col(c) for c in ENTRY]).alias("entries_with_column"),
+        F.array_sort(F.collect_set("header")).alias("spellings"))
+    return per_col.join(feeders, "table_name").select(
+        "table_name", "column_name", "entries_with_column", "entries", "spellings",
+        (F.col("entries_with_column") < F.col("entries")).alias("drifting"))

@@ -298,4 +298,5 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
 def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, store_root: str,
                as_of: Column | str | None = None, null_text: str | None = None) -> DataFrame:
     """Ingest the landing table of ``base_dir`` for ``runs`` into the store at ``store_root``."""
-    return ingest(Landing(spark, base_dir), runs, TableStore(spark, store_root), strategy, as_of, null_text)
+    landing = Landing(spark, base_dir).for_pipelines(runs)
+    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text)

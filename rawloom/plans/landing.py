@@ -44,6 +44,17 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.base_dir, name)
 
+    def for_pipelines(self, pipeline_names: DataFrame) -> "Landing":
+        """The same tables, with the landing area cut to the workbooks these pipelines read.
+
+        A run then decodes only its own inputs instead of every file that ever landed;
+        the semi-join runs before any file bytes are read by the decoder.
+        """
+        ids = self.pipelines.join(pipeline_names.select("pipeline_name").distinct(), "pipeline_name", "left_semi")
+        paths = self.source_files.join(ids.select("pipeline_id"), "pipeline_id", "left_semi").select("path").distinct()
+        files = self.table("workbook_files") if self._files is None else self._files
+        return Landing(self.spark, self.base_dir, self.skip_marker, files.join(paths, "path", "left_semi"))
+
     # -- control
     @cached_property
     def pipelines(self) -> DataFrame:
@@ -390,3 +401,15 @@ def missing_token_census(spark: SparkSession, base_dir: str) -> DataFrame:
 def footer_total_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total rows at the foot of sheets."""
     return S.footer_total_rows(Landing(spark, base_dir).grid)
+
+
+def landing_scan_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing files that are not readable workbooks, with the decoder's reason."""
+    ld = Landing(spark, base_dir)
+    return S.landing_scan_errors(ld.grid, ld.listing)
+
+
+def destination_column_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per destination and column, how many of the sheets feeding it carry the column."""
+    ld = Landing(spark, base_dir)
+    return S.destination_column_drift(ld.column_names, ld.chosen)
