@@ -36,11 +36,13 @@ def build_session(master: str | None = None, app_name: str = "rawloom", shuffle_
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises if the session has none: lineage cuts must land on storage every executor sees.
+    Lineage cuts must land on storage every executor sees. When the session names no
+    folder, one is taken under the session's warehouse directory (the catalog's shared
+    storage) rather than on a machine-local disk.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rawloom_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
