@@ -224,9 +224,50 @@ def _ts(as_of: Column | str | None) -> Column:
     return F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else as_of
 
 
+def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: str) -> list[tuple[int, str]]:
+    """Move a run's input files under ``landing_root``; returns (pipeline_id, path) of failed archive moves.
+
+    Moves are file-system metadata operations, one per input workbook of the run, issued
+    from the driver through Hadoop's FileSystem API. They are retry-safe: a source that
+    is gone while its destination exists was moved by an earlier attempt. An existing
+    destination is never overwritten; the file is archived under ``<name>.<run key>``.
+    A failed move to the failure folder is ignored.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = landing_root.rstrip("/")
+    failed = []
+    for r in moves.collect():
+        if r.destination is None:
+            if r.outcome == "Success":
+                failed.append((r.pipeline_id, r.path))
+            continue
+        src = jvm.org.apache.hadoop.fs.Path(root + r.path)
+        dst = jvm.org.apache.hadoop.fs.Path(root + r.destination)
+        fs = src.getFileSystem(conf)
+        alt = jvm.org.apache.hadoop.fs.Path(root + r.destination + "." + key)
+        ok = False
+        try:
+            if fs.exists(src):
+                fs.mkdirs(dst.getParent())
+                ok = fs.rename(src, alt if fs.exists(dst) else dst)
+            else:
+                ok = fs.exists(dst) or fs.exists(alt)
+        except Exception as exc:  # a storage error is a failed move, handled below
+            log.warning("moving %s failed: %s", r.path, exc)
+        if not ok and r.outcome == "Success":
+            failed.append((r.pipeline_id, r.path))
+    return failed
+
+
 def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str, as_of: Column | str | None = None,
-           null_text: str | None = None) -> DataFrame:
-    """Run the ingest and return its report ('loaded', 'failed', 'skipped' per row)."""
+           null_text: str | None = None, landing_root: str | None = None) -> DataFrame:
+    """Run the ingest and return its report ('loaded', 'failed', 'skipped' per row).
+
+    With ``landing_root`` (the folder the landing paths are relative to) the inputs are
+    moved to their archive or failure folders after data and audit are written; a failed
+    archive move fails the run (its files end 'Failed' and an error is raised).
+    """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
     spark = landing.spark
@@ -276,6 +317,14 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
                      .otherwise(F.col("failure_path")).alias("destination"), "outcome"))
     if store.tag(MOVES) != key:
         store.overwrite(MOVES, moves, tag=key)
+    move_failures: list[tuple[int, str]] = []
+    if landing_root is not None:
+        with _step("move"):
+            move_failures = apply_moves(spark, store.read(MOVES), landing_root, key)
+    if move_failures:
+        failed_ids = spark.createDataFrame([(p,) for p, _ in move_failures], "pipeline_id long").distinct()
+        outcome = outcome.join(failed_ids.withColumn("_mf", F.lit(True)), "pipeline_id", "left").select(
+            "pipeline_id", F.when(F.col("_mf"), F.lit("Failed")).otherwise(F.col("outcome")).alias("outcome"))
 
     if store.tag(LEDGER) != f"{key}-finished":
         new_ids = ledger.join(files.select(F.col("path").alias("file_path")).distinct(), "file_path", "left_semi") \
@@ -285,6 +334,8 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
                          .alias("outcome")))
         outs = new_ids.join(per_file, "file_path").select("file_id", "outcome")
         store.overwrite(LEDGER, C.set_file_status(ledger, outs), tag=f"{key}-finished")
+    if move_failures:
+        raise RuntimeError(f"archive moves failed after the data was written: {move_failures}")
     return store.read("_report")
 
 
@@ -296,7 +347,18 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
 
 
 def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, store_root: str,
-               as_of: Column | str | None = None, null_text: str | None = None) -> DataFrame:
-    """Ingest the landing table of ``base_dir`` for ``runs`` into the store at ``store_root``."""
-    landing = Landing(spark, base_dir).for_pipelines(runs)
-    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text)
+               as_of: Column | str | None = None, null_text: str | None = None,
+               landing_root: str | None = None) -> DataFrame:
+    """Ingest ``runs`` into the store at ``store_root``.
+
+    Control tables come from ``base_dir``. The landing area is the ``workbook_files``
+    table there, or, with ``landing_root``, the workbook files under that folder (read
+    with ``binaryFile``, paths relative to it), which are then moved after the run.
+    """
+    files = None
+    if landing_root is not None:
+        from rawloom.sources.workbooks import read_landing
+
+        files = read_landing(spark, landing_root)
+    landing = Landing(spark, base_dir, files=files).for_pipelines(runs)
+    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text, landing_root)

@@ -12,6 +12,8 @@ number of files. Output leaves each task in Arrow batches of bounded size.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,25 @@ _SHEETS_ARROW = pa.schema([
 BATCH_ROWS = 4096
 
 
-def read_landing(spark: SparkSession, folder: str, pattern: str = "*.xls*") -> DataFrame:
-    """List (and lazily read) every workbook under ``folder`` with the ``binaryFile`` source."""
+def read_landing(spark: SparkSession, folder: str, pattern: str = "*.xls*", relative: bool = True) -> DataFrame:
+    """List (and lazily read) every workbook under ``folder`` with the ``binaryFile`` source.
+
+    With ``relative`` the paths are rewritten from ``file:/.../folder/x/y.xlsx`` (or any
+    other scheme) to ``/x/y.xlsx``, the form configuration tables use for the landing root.
+    """
     df = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
           .option("recursiveFileLookup", "true").load(folder))
-    return df.select(F.col("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    out = df.select(F.col("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    return relative_paths(out, folder) if relative else out
+
+
+def relative_paths(df: DataFrame, folder: str) -> DataFrame:
+    """Rewrite ``<scheme>:/.../folder/x/y.xlsx`` paths as ``/x/y.xlsx`` under the landing root."""
+    root = folder.rstrip("/")
+    if ":" in root.split("/")[0]:
+        root = root.split(":", 1)[1]
+    pattern = r"^([A-Za-z][A-Za-z0-9+.-]*:)?/*" + re.escape(root.lstrip("/"))
+    return df.withColumn("path", F.regexp_replace(F.col("path"), pattern, ""))
 
 
 def spread(files: DataFrame, per_core: int = 2) -> DataFrame:

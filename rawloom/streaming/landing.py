@@ -29,15 +29,6 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 64,
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def relative_paths(df: DataFrame, folder: str) -> DataFrame:
-    """Rewrite ``file:/.../folder/x/y.xlsx`` paths as ``/x/y.xlsx`` under the landing root."""
-    root = folder.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    pattern = r"^(file:)?/*" + root.lstrip("/").replace(".", r"\.")
-    return df.withColumn("path", F.regexp_replace(F.col("path"), pattern, ""))
-
-
 def start_landing_scan(spark: SparkSession, folder: str, sink_folder: str, checkpoint: str,
                        files_per_batch: int = 64, available_now: bool = True) -> StreamingQuery:
     """Start the stream: each micro-batch of new files is decoded into ``sink_folder/batch_id=<id>``.
@@ -47,7 +38,7 @@ def start_landing_scan(spark: SparkSession, folder: str, sink_folder: str, check
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        grid = W.scan_workbooks(relative_paths(batch, folder))
+        grid = W.scan_workbooks(W.relative_paths(batch, folder))
         grid.write.mode("overwrite").parquet(f"{sink_folder.rstrip('/')}/batch_id={batch_id}")
 
     stream = landing_stream(spark, folder, files_per_batch)

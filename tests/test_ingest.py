@@ -71,3 +71,53 @@ def test_ingest_agrees_with_dry_run_and_restarts_cleanly(spark, sf001, strategy)
     assert _rows(again) == _rows(report)
     for t, rows in snap.items():
         assert _rows(store.read(t)) == rows, t
+
+
+def test_ingest_from_a_landing_folder_moves_inputs(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from tests.xlsx_samples import sample_workbook
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables, root = f"{base}/tables", f"{base}/landing"
+    os.makedirs(f"{root}/in/p1")
+    with open(f"{root}/in/p1/it's book.xlsx", "wb") as fh:
+        fh.write(sample_workbook())
+    mapping = '[{"destination_table": "db.Fact", "sheet_name": "data"}]'
+    spark.createDataFrame([(1, "p1")], "pipeline_id long, pipeline_name string").write.parquet(f"{tables}/pipeline.parquet")
+    spark.createDataFrame([(1, "workbook_path", "/in/p1/it's book.xlsx"), (1, "db_catalog", "cat.s"),
+                           (1, "sheet_mapping", mapping), (1, "archive_folder", "/archive/p1//"),
+                           (1, "failure_folder", "/failed/p1")],
+                          "pipeline_id long, variable_name string, variable_value string") \
+        .write.parquet(f"{tables}/pipeline_parameter.parquet")
+    spark.createDataFrame([("run-1", 5)], "job_run_id string, etl_id long").write.parquet(
+        f"{tables}/pipeline_history.parquet")
+    spark.createDataFrame([(1, 1, "old.xlsx", "/in/p1/old.xlsx", dt.date(2024, 1, 1), True, "Success",
+                            dt.datetime(2024, 1, 1))],
+                          "file_id long, etl_id long, file_name string, file_path string, file_date date, "
+                          "file_import boolean, file_status string, created_date timestamp_ntz") \
+        .write.parquet(f"{tables}/pipeline_file.parquet")
+    spark.createDataFrame([], "pipeline_name string, file_name string, sheet_name string, destination_table string, "
+                              "load_year int, load_month int").write.parquet(f"{tables}/file_store_metadata.parquet")
+    runs = spark.createDataFrame([("p1", "run-1")], "pipeline_name string, job_run_id string")
+    store_root = f"{base}/store"
+
+    report = ingest.run_ingest(spark, tables, runs, "soft_delete", store_root, AS_OF, landing_root=root).collect()
+    assert [(r.status, r.sheet_name, r.destination_table, r.rows_loaded) for r in report] == [
+        ("loaded", "Data 2024", "cat.s.Fact", 4)]
+    assert os.path.exists(f"{root}/archive/p1/it's book.xlsx")
+    assert not os.path.exists(f"{root}/in/p1/it's book.xlsx")
+    store = TableStore(spark, store_root)
+    fact = store.read("cat.s.Fact")
+    assert fact.columns == ["Region", "Net_Revenue", "Unnamed_2", "When", "Unnamed_4", "etl_id", "file_id",
+                            "is_deleted"]
+    assert fact.count() == 4
+    ledger = {r.file_path: (r.file_status, r.etl_id) for r in store.read(ingest.LEDGER).collect()}
+    assert ledger["/in/p1/it's book.xlsx"] == ("Success", 5)
+    assert store.read(ingest.AUDIT).count() == 1
+
+    again = ingest.run_ingest(spark, tables, runs, "soft_delete", store_root, AS_OF, landing_root=root).collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in report]
+    assert store.read("cat.s.Fact").count() == 4
