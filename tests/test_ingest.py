@@ -121,3 +121,30 @@ def test_ingest_from_a_landing_folder_moves_inputs(spark):
     again = ingest.run_ingest(spark, tables, runs, "soft_delete", store_root, AS_OF, landing_root=root).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in report]
     assert store.read("cat.s.Fact").count() == 4
+
+
+def test_restart_after_a_stop_ends_as_one_clean_run(spark, sf001, monkeypatch):
+    runs = _runs(spark, sf001)
+    clean = TableStore(spark, f"{work_dir(spark)}/ingest-clean-{uuid.uuid4().hex[:8]}")
+    ingest.ingest(Landing(spark, sf001), runs, clean, "soft_delete", AS_OF)
+
+    stopped = TableStore(spark, f"{work_dir(spark)}/ingest-stop-{uuid.uuid4().hex[:8]}")
+    real = TableStore.overwrite
+
+    def stop_at_moves(self, name, df, tag=None):
+        if name == ingest.MOVES:
+            raise RuntimeError("stopped")  # made up for the test: the job dies before moving files
+        return real(self, name, df, tag)
+
+    monkeypatch.setattr(TableStore, "overwrite", stop_at_moves)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.ingest(Landing(spark, sf001), runs, stopped, "soft_delete", AS_OF)
+    monkeypatch.setattr(TableStore, "overwrite", real)
+    ledger_mid = stopped.read(ingest.LEDGER)
+    assert ledger_mid.filter(F.col("file_status") == "Active").filter(
+        F.col("created_date") == F.to_timestamp(F.lit(AS_OF))).count() > 0
+
+    ingest.ingest(Landing(spark, sf001), runs, stopped, "soft_delete", AS_OF)
+    loaded = {r.destination_table for r in clean.read("_report").filter(F.col("status") == "loaded").collect()}
+    for t in [ingest.LEDGER, ingest.AUDIT, ingest.MOVES, *loaded]:
+        assert _rows(stopped.read(t)) == _rows(clean.read(t)), t
