@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rawloom.functions.flags import active_expr, deleted_expr, flag_column
+from rawloom.functions.flags import deleted_expr, flag_column
 from rawloom.functions.text import unify_missing, render_text
 from rawloom.operators import loads
 from rawloom.session import checkpoint_dir

@@ -115,7 +115,7 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
         F.when(F.col("_pfail"), F.lit("failed")).otherwise(F.lit("ready")).alias("status"),
         F.when(F.col("_pfail"), F.coalesce(F.col("_own"), F.lit("pipeline_failed"))).alias("reason"),
         "etl_id"))
-    report = head.unionByName(entries.drop("etl_id"))
+    report = head.unionByName(entries.drop("etl_id")).select(*REPORT_COLUMNS)
     ready = entries.filter(F.col("status") == "ready").select("pipeline_id", "pipeline_name", "entry_index",
                                                               "source_path", "sheet_name", "destination_table",
                                                               "etl_id")

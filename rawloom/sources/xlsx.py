@@ -27,7 +27,6 @@ MAX_UNCOMPRESSED_BYTES = 1 << 31
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _QUOTED = re.compile(r'"[^"]*"')
 _BRACKETS = re.compile(r"\[[^\]]*\]")
 _ESCAPED = re.compile(r"\\.")
