@@ -5,11 +5,12 @@ caller's choice (see ``rawloom.sources.tables.TableStore``). Rows carry no key,
 change capture works on content hashes and on multisets of equal rows.
 
 Scale notes. Keyless tables can hold huge groups of identical rows (reloads appending
-unchanged snapshots again). Operators that must pair equal rows by occurrence first
-collapse exact copies into (row, count) with a map-side-combined aggregation, do their
-per-hash bookkeeping on those distinct rows (a hash then has only as many rows as it
-has lineage variants), and expand counts back to rows at the end, spreading very large
-counts over many tasks. No step ever holds all copies of one content in one task.
+unchanged snapshots again). Pairing equal rows by occurrence is decided on narrow
+counts per (content hash, load id, file id), partially aggregated before any shuffle;
+the decisions are joined back to the rows once. Only the one boundary group per hash
+that is split between kept and expired rows collapses its exact copies into (row,
+count) and expands them back in chunks spread over tasks. No step ever holds all
+copies of one content in one task, and no window spans them.
 """
 
 from __future__ import annotations
@@ -207,13 +208,51 @@ def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     return small.select(*[_q(c) for c in base_cols]).unionByName(big.select(*[_q(c) for c in base_cols]))
 
 
-def _occurrence_window(cols: list[str]) -> Window:
-    """Per content hash, rows ordered by (etl_id, file_id) NULLs first, then by value for determinism."""
+GROUP = [HASH, "etl_id", "file_id"]
+
+
+def _group_window() -> Window:
+    """Per content hash, lineage groups ordered by (etl_id, file_id), NULLs first."""
     order = [F.col("etl_id").asc_nulls_first(), F.col("file_id").asc_nulls_first()]
-    order += [_q(c).asc_nulls_first() for c in cols if c not in ("etl_id", "file_id", HASH)]
     return Window.partitionBy(HASH).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _group_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (row_hash, etl_id, file_id): a narrow, map-side-combined aggregation."""
+    return rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _with_decisions(rows: DataFrame, decisions: DataFrame, take: str) -> DataFrame:
+    """Attach each row's group decision (``_n`` rows, ``take`` of them chosen); NULL-safe keys."""
+    d = decisions.select(*[F.col(c).alias(f"_g_{c}") for c in GROUP], "_n", take)
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in GROUP]
+    return rows.join(d, cond).drop(*[f"_g_{c}" for c in GROUP])
+
+
+def _split_boundary(rows: DataFrame, cols: list[str], take: str, first: bool) -> DataFrame:
+    """Within groups where only some rows are chosen, pick them by value order and flag them.
+
+    Rows of one lineage group differ at most in values that hash alike, so exact copies
+    are collapsed first (map-side combine), ordered by value, and ``take`` of the group's
+    ``_n`` rows are chosen: the first ones when ``first`` (rows that stay active), else
+    the last ones (batch rows beyond the ones already active). The result carries
+    ``_chosen`` and a copy count ``_cnt`` for :func:`expand_counts`.
+    """
+    business = [c for c in cols if c not in GROUP and c != FLAG]
+    d = rows.groupBy(*[_q(c) for c in cols], "_n", take).agg(F.count(F.lit(1)).alias("_m"))
+    w = (Window.partitionBy(*GROUP).orderBy(*[_q(c).asc_nulls_first() for c in business])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_cum", F.sum("_m").over(w))
+    if first:
+        chosen = F.greatest(F.lit(0), F.least(F.col("_m"), F.col(take) - (F.col("_cum") - F.col("_m"))))
+    else:
+        chosen = F.greatest(F.lit(0), F.least(F.col("_m"), F.col("_cum") - (F.col("_n") - F.col(take))))
+    d = d.withColumn("_k", chosen)
+    return d.select(*[_q(c) for c in cols if c != FLAG], F.inline(F.array(
+        F.struct(F.lit(True).alias("_chosen"), F.col("_k").alias("_cnt")),
+        F.struct(F.lit(False).alias("_chosen"), (F.col("_m") - F.col("_k")).alias("_cnt")))))
+
+
 def hash_merge(target: DataFrame, batch: DataFrame, append: str = "changed") -> DataFrame:
     """Keyless change capture by content hash.
 
@@ -226,6 +265,13 @@ def hash_merge(target: DataFrame, batch: DataFrame, append: str = "changed") ->
     so each reload adds another active copy of unchanged rows.
 
     Inactive rows end deleted and never revive; no row is removed.
+
+    Plan: occurrence bookkeeping runs on narrow counts per (row_hash, etl_id, file_id),
+    partially aggregated before any shuffle. Each group's decision (how many of its rows
+    stay or are appended) is joined back to the rows once; a group is taken whole or
+    not at all except for at most one boundary group per hash, whose exact copies are
+    collapsed and expanded back in spread chunks. No window ever spans the rows of one
+    content, so a content repeated across a third of the table stays cheap.
     """
     if append not in ("changed", "all"):
         raise ValueError("append must be 'changed' or 'all'")
@@ -237,29 +283,33 @@ def hash_merge(target: DataFrame, batch: DataFrame, append: str = "changed") ->
 
     is_active = F.col(FLAG) == F.lit(False)
     inactive = t.filter(~F.coalesce(is_active, F.lit(False))).withColumn(FLAG, F.lit(True))
-
-    # Collapse exact copies; the map-side combine makes hot contents cheap.
-    act = t.filter(is_active).groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    inc = b.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    a_tot = act.groupBy(HASH).agg(F.sum("_n").alias("_a"))
-    b_tot = inc.groupBy(HASH).agg(F.sum("_n").alias("_b"))
-    w = _occurrence_window(cols)
-
-    kept = (act.join(b_tot, HASH, "left")
-            .withColumn("_cum", F.sum("_n").over(w))
-            .withColumn("_keep", F.greatest(F.lit(0), F.least(F.col("_n"), F.coalesce("_b", F.lit(0)) - (F.col("_cum") - F.col("_n")))))
-            .select(*[_q(c) for c in cols if c != FLAG],
-                    F.inline(F.array(
-                        F.struct(F.lit(False).alias(FLAG), F.col("_keep").alias("_cnt")),
-                        F.struct(F.lit(True).alias(FLAG), (F.col("_n") - F.col("_keep")).alias("_cnt"))))))
-    kept = expand_counts(kept, "_cnt").select(*[_q(c) for c in cols])
-
-    added = (inc.join(a_tot, HASH, "left")
-             .withColumn("_cum", F.sum("_n").over(w))
-             .withColumn("_add", F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_cum") - F.coalesce("_a", F.lit(0))))))
-    added = expand_counts(added.select(*[_q(c) for c in cols], "_add"), "_add").select(*[_q(c) for c in cols])
-
-    return inactive.select(*[_q(c) for c in cols]).unionByName(kept).unionByName(added)
+    act = t.filter(is_active)
+
+    ga, gb = _group_counts(act), _group_counts(b)
+    a_tot = ga.groupBy(HASH).agg(F.sum("_n").alias("_a"))
+    b_tot = gb.groupBy(HASH).agg(F.sum("_n").alias("_b"))
+    w = _group_window()
+    keep = (ga.join(b_tot, HASH, "left").withColumn("_cum", F.sum("_n").over(w))
+            .withColumn("_keep", F.greatest(F.lit(0), F.least(F.col("_n"),
+                                                               F.coalesce("_b", F.lit(0)) - (F.col("_cum") - F.col("_n"))))))
+    add = (gb.join(a_tot, HASH, "left").withColumn("_cum", F.sum("_n").over(w))
+           .withColumn("_add", F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_cum") - F.coalesce("_a", F.lit(0))))))
+
+    ja = _with_decisions(act, keep, "_keep")
+    whole_a = ja.filter((F.col("_keep") == 0) | (F.col("_keep") == F.col("_n"))).withColumn(
+        FLAG, F.col("_keep") == 0).select(*[_q(c) for c in cols])
+    part_a = _split_boundary(ja.filter((F.col("_keep") > 0) & (F.col("_keep") < F.col("_n"))), cols, "_keep", True)
+    part_a = expand_counts(part_a.withColumn(FLAG, ~F.col("_chosen")).drop("_chosen"), "_cnt").select(
+        *[_q(c) for c in cols])
+
+    jb = _with_decisions(b, add, "_add")
+    whole_b = jb.filter(F.col("_add") == F.col("_n")).select(*[_q(c) for c in cols])
+    part_b = _split_boundary(jb.filter((F.col("_add") > 0) & (F.col("_add") < F.col("_n"))), cols, "_add", False)
+    part_b = expand_counts(part_b.filter(F.col("_chosen")).drop("_chosen").withColumn(FLAG, F.lit(False)),
+                           "_cnt").select(*[_q(c) for c in cols])
+
+    return (inactive.select(*[_q(c) for c in cols]).unionByName(whole_a).unionByName(part_a)
+            .unionByName(whole_b).unionByName(part_b))
 
 
 # --------------------------------------------------------------------------- exchange with an external catalog
