@@ -99,12 +99,17 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     headers, _data = landing.header_and_data
     sel = landing.selected.select("pipeline_id", "entry_index", "sheet_name", F.col("status").alias("_sel"))
     empty = landing.empty_sheets.select("pipeline_id", "entry_index", F.col("reason").alias("_empty"))
+    clash = (landing.column_names.filter(F.lower("column_name").isin(*loads.LINEAGE_COLUMNS))
+             .select("pipeline_id", "entry_index").distinct().withColumn("_clash", F.lit("lineage_name_clash")))
     e = (landing.routed.select("pipeline_id", "entry_index", "source_path", "table_name")
          .join(good, "pipeline_id")
          .join(sel, ["pipeline_id", "entry_index"], "left")
          .join(empty, ["pipeline_id", "entry_index"], "left")
+         .join(clash, ["pipeline_id", "entry_index"], "left")
          .join(headers.select("pipeline_id", "entry_index", "data_rows"), ["pipeline_id", "entry_index"], "left"))
-    own = F.when(F.col("_sel") != "ok", F.col("_sel")).when(F.col("_empty").isNotNull(), F.col("_empty"))
+    # A sheet column named like a lineage column would be overwritten by the stamp: reject it.
+    own = (F.when(F.col("_sel") != "ok", F.col("_sel")).when(F.col("_empty").isNotNull(), F.col("_empty"))
+           .when(F.col("_clash").isNotNull(), F.col("_clash")))
     e = e.withColumn("_own", own)
     bad = e.groupBy("pipeline_id").agg(F.max(F.col("_own").isNotNull()).alias("_pfail"))
     e = e.join(bad, "pipeline_id")

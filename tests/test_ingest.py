@@ -148,3 +148,27 @@ def test_restart_after_a_stop_ends_as_one_clean_run(spark, sf001, monkeypatch):
     loaded = {r.destination_table for r in clean.read("_report").filter(F.col("status") == "loaded").collect()}
     for t in [ingest.LEDGER, ingest.AUDIT, ingest.MOVES, *loaded]:
         assert _rows(stopped.read(t)) == _rows(clean.read(t)), t
+
+
+def test_sheet_column_named_like_lineage_fails_its_pipeline(spark):
+    import datetime as dt
+    import tempfile
+
+    from tests.xlsx_samples import workbook
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = f"{base}/tables"
+    sheet = ('<row r="1"><c r="A1" t="inlineStr"><is><t>Site</t></is></c><c r="B1" t="inlineStr"><is><t>ETL ID</t>'
+             '</is></c></row><row r="2"><c r="A2" t="inlineStr"><is><t>S1</t></is></c><c r="B2"><v>3</v></c></row>')
+    files = spark.createDataFrame([("/in/clash.xlsx", dt.datetime(2024, 3, 1), 1, workbook([("Data", sheet)], []))],
+                                  "path string, modification_time timestamp_ntz, length long, content binary")
+    files.write.parquet(f"{tables}/workbook_files.parquet")
+    spark.createDataFrame([(1, "p1")], "pipeline_id long, pipeline_name string").write.parquet(f"{tables}/pipeline.parquet")
+    spark.createDataFrame([(1, "workbook_path", "/in/clash.xlsx"), (1, "db_catalog", "c.s"),
+                           (1, "sheet_mapping", '[{"destination_table": "T"}]'), (1, "archive_folder", "/a"),
+                           (1, "failure_folder", "/f")], "pipeline_id long, variable_name string, variable_value string") \
+        .write.parquet(f"{tables}/pipeline_parameter.parquet")
+    spark.createDataFrame([("r1", 5)], "job_run_id string, etl_id long").write.parquet(f"{tables}/pipeline_history.parquet")
+    runs = spark.createDataFrame([("p1", "r1")], "pipeline_name string, job_run_id string")
+    report = ingest.dry_run(Landing(spark, tables), runs).collect()
+    assert [(r.status, r.reason) for r in report] == [("failed", "lineage_name_clash")]
