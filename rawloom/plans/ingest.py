@@ -198,6 +198,24 @@ def next_state(strategy: str, target: DataFrame | None, batch: DataFrame) -> Dat
     return loads.hash_merge(target, batch, "changed")
 
 
+def check_destinations(store: TableStore, layout: dict[str, list[str]]) -> None:
+    """Raise before any write when a batch has columns its existing destination lacks.
+
+    Appends bind columns by name ignoring case; a missing target column would make the
+    write fail half-way through a run, so the run stops here instead.
+    """
+    problems = []
+    for table, columns in sorted(layout.items()):
+        if not store.exists(table):
+            continue
+        known = {c.lower() for c in store.read(table).columns}
+        unknown = [c for c in columns if c.lower() not in known]
+        if unknown:
+            problems.append(f"{table}: {unknown}")
+    if problems:
+        raise ValueError("batch columns unknown to their destination tables: " + "; ".join(problems))
+
+
 def write_destinations(store: TableStore, staged: DataFrame, layout: dict[str, list[str]], strategy: str, key: str,
                        parallel: int = 8) -> None:
     """Write every destination once, several at a time.
@@ -284,6 +302,10 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
                                         .otherwise(F.col("status")))
         report = store.overwrite("_report", report, tag=key) if store.tag("_report") != key else store.read("_report")
 
+    # Schema check against existing destinations, before any write.
+    with _step("check schemas"):
+        check_destinations(store, _column_layout(landing, plan.ready)[0])
+
     # 2. register inputs of pipelines that passed configuration
     if not store.exists(LEDGER):
         store.overwrite(LEDGER, landing.ledger)

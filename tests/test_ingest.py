@@ -172,3 +172,11 @@ def test_sheet_column_named_like_lineage_fails_its_pipeline(spark):
     runs = spark.createDataFrame([("p1", "r1")], "pipeline_name string, job_run_id string")
     report = ingest.dry_run(Landing(spark, tables), runs).collect()
     assert [(r.status, r.reason) for r in report] == [("failed", "lineage_name_clash")]
+
+
+def test_unknown_batch_columns_stop_the_run_before_writes(spark):
+    store = TableStore(spark, f"{work_dir(spark)}/check-{uuid.uuid4().hex[:8]}")
+    store.overwrite("c.s.T", spark.createDataFrame([("x", 1)], "Site string, etl_id long"))
+    ingest.check_destinations(store, {"c.s.T": ["site"], "c.s.New": ["anything"]})
+    with pytest.raises(ValueError, match="Extra"):
+        ingest.check_destinations(store, {"c.s.T": ["Site", "Extra"]})
