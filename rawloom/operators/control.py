@@ -344,9 +344,10 @@ def monthly_load_volume(audit: DataFrame) -> DataFrame:
 def audit_rows(report: DataFrame, as_of: Column) -> DataFrame:
     """Audit rows of a run: one per loaded sheet, with UTC year and month of ``as_of``."""
     loaded = report.filter(F.col("status") == "loaded")
+    utc = F.to_utc_timestamp(as_of, F.current_timezone())  # wall time in UTC, whatever the session zone
     return loaded.select("pipeline_name", base_name(F.col("source_path")).alias("file_name"), "sheet_name",
-                         "destination_table", F.year(as_of).cast("int").alias("load_year"),
-                         F.month(as_of).cast("int").alias("load_month"))
+                         "destination_table", F.year(utc).cast("int").alias("load_year"),
+                         F.month(utc).cast("int").alias("load_month"))
 
 
 def destination_collisions(routes: DataFrame) -> DataFrame:
