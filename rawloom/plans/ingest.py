@@ -229,7 +229,10 @@ def write_destinations(store: TableStore, staged: DataFrame, layout: dict[str, l
         if store.tag(table) == key:
             return  # written by this run before a stop
         target = store.read(table) if store.exists(table) else None
-        store.overwrite(table, next_state(strategy, target, _batch_for(staged, table, layout[table])), tag=key)
+        state = next_state(strategy, target, _batch_for(staged, table, layout[table]))
+        # History tables are split by the delete flag: reads of active rows skip all history.
+        parts = [loads.FLAG] if loads.FLAG in state.columns else None
+        store.overwrite(table, state, tag=key, partition_by=parts)
 
     tables = sorted(layout)
     if len(tables) <= 1 or parallel <= 1:

@@ -9,10 +9,12 @@ reads it is running. Old versions are kept as history; nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _POINTER = "_CURRENT"
 _SAFE = re.compile(r"[^A-Za-z0-9_.\-]")
@@ -40,22 +42,37 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{_SAFE.sub('_', name)}"
 
-    def _read_pointer(self, name: str) -> str | None:
+    def _read_pointer_lines(self, name: str) -> list[str] | None:
         fs, p, jvm = _fs(self.spark, f"{self.folder(name)}/{_POINTER}")
         if not fs.exists(p):
             return None
         stream = fs.open(p)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine().strip()
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line.strip())
+                line = reader.readLine()
+            return lines
         finally:
             stream.close()
 
-    def _write_pointer(self, name: str, version: str) -> None:
+    def _read_pointer(self, name: str) -> str | None:
+        lines = self._read_pointer_lines(name)
+        return lines[0] if lines else None
+
+    def _layout(self, name: str) -> dict:
+        """Column order and partition columns recorded with the current version."""
+        lines = self._read_pointer_lines(name) or []
+        return json.loads(lines[1]) if len(lines) > 1 and lines[1] else {}
+
+    def _write_pointer(self, name: str, version: str, layout: dict | None = None) -> None:
         folder = self.folder(name)
         fs, tmp, jvm = _fs(self.spark, f"{folder}/{_POINTER}.{version}.tmp")
         out = fs.create(tmp, True)
-        out.write(bytearray(version.encode("utf-8")))
+        text = version + ("\n" + json.dumps(layout) if layout else "")
+        out.write(bytearray(text.encode("utf-8")))
         out.close()
         dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_POINTER}")
         if fs.exists(dst):
@@ -69,7 +86,14 @@ class TableStore:
         v = self._read_pointer(name)
         if v is None:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(f"{self.folder(name)}/{v}")
+        layout = self._layout(name)
+        reader = self.spark.read
+        if layout.get("schema"):
+            # Partition values are stored as folder names; the recorded schema gives them their types back.
+            reader = reader.schema(T.StructType.fromJson(json.loads(layout["schema"])))
+        df = reader.parquet(f"{self.folder(name)}/{v}")
+        columns = layout.get("columns")
+        return df.select(*[f"`{c}`" for c in columns]) if columns else df
 
     def _next_version(self, name: str, tag: str | None) -> str:
         v = self._read_pointer(name)
@@ -84,15 +108,24 @@ class TableStore:
             return None
         return v.split("_", 3)[3]
 
-    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+    def overwrite(self, name: str, df: DataFrame, tag: str | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
         """Save ``df`` as the table's new state (schema included) and return it re-read.
 
         The new state lands in a fresh version folder; only a complete write moves the
-        pointer, so the state and its ``tag`` change together or not at all.
+        pointer, so the state and its ``tag`` change together or not at all. With
+        ``partition_by`` (e.g. the delete flag of a history table) the files are split by
+        those columns, so reads filtering on them skip the other partitions; the column
+        order is recorded and restored on read.
         """
         version = self._next_version(name, tag)
-        df.write.mode("errorifexists").parquet(f"{self.folder(name)}/{version}")
-        self._write_pointer(name, version)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.folder(name)}/{version}")
+        layout = ({"columns": df.columns, "partition_by": list(partition_by), "schema": df.schema.json()}
+                  if partition_by else None)
+        self._write_pointer(name, version, layout)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -101,7 +134,11 @@ class TableStore:
         if v is None:
             return self.overwrite(name, df)
         current = self.read(name)
-        df.select(*current.columns).write.mode("append").parquet(f"{self.folder(name)}/{v}")
+        writer = df.select(*[f"`{c}`" for c in current.columns]).write.mode("append")
+        parts = self._layout(name).get("partition_by")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{self.folder(name)}/{v}")
         return self.read(name)
 
 

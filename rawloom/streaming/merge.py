@@ -42,7 +42,8 @@ def apply_batch(store: TableStore, table: str, batch: DataFrame) -> list:
         tag = f"etl-{e}"
         if store.tag(table) != tag:
             rows = batch.filter(F.col("etl_id").isNull() if e is None else F.col("etl_id") == F.lit(e))
-            store.overwrite(table, loads.hash_merge(store.read(table), rows, "changed"), tag=tag)
+            store.overwrite(table, loads.hash_merge(store.read(table), rows, "changed"), tag=tag,
+                            partition_by=[loads.FLAG])
         store.append(journal_name(table), spark.createDataFrame([(e,)], "etl_id long"))
         applied.append(e)
     return applied

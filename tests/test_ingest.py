@@ -131,10 +131,10 @@ def test_restart_after_a_stop_ends_as_one_clean_run(spark, sf001, monkeypatch):
     stopped = TableStore(spark, f"{work_dir(spark)}/ingest-stop-{uuid.uuid4().hex[:8]}")
     real = TableStore.overwrite
 
-    def stop_at_moves(self, name, df, tag=None):
+    def stop_at_moves(self, name, df, tag=None, **kwargs):
         if name == ingest.MOVES:
             raise RuntimeError("stopped")  # made up for the test: the job dies before moving files
-        return real(self, name, df, tag)
+        return real(self, name, df, tag, **kwargs)
 
     monkeypatch.setattr(TableStore, "overwrite", stop_at_moves)
     with pytest.raises(RuntimeError, match="stopped"):
