@@ -150,3 +150,20 @@ def test_register_files_and_status(spark):
     assert fin == {1: "Deleted", 2: "Failed", 3: "Deleted", 4: "Success", 5: "Failed"}
     with pytest.raises(ValueError):
         C.set_file_status(led, spark.createDataFrame([(4, "Success"), (4, "Failed")], "file_id long, outcome string"))
+
+
+def test_added_landing_reports(spark):
+    grid = spark.createDataFrame([("/a", 0, "S", 0, ["h"], None), ("/bad", None, None, None, None, "not a zip archive")],
+                                 "path string, sheet_index int, sheet_name string, row_index long, cells array<string>, "
+                                 "error string")
+    listing = spark.createDataFrame([("/a", dt.datetime(2024, 1, 1), 10), ("/bad", dt.datetime(2024, 1, 2), 3)],
+                                    "path string, modification_time timestamp_ntz, length long")
+    errs = [tuple(r) for r in S.landing_scan_errors(grid, listing).collect()]
+    assert errs == [("/bad", dt.datetime(2024, 1, 2), 3, "not a zip archive")]
+    names = spark.createDataFrame([(1, 0, 0, "Site", "Site"), (1, 0, 1, "Units #", "Units"), (2, 0, 0, "site ", "site")],
+                                  "pipeline_id long, entry_index int, position int, header string, column_name string")
+    entries = spark.createDataFrame([(1, 0, "c.s.T"), (2, 0, "c.s.T")],
+                                    "pipeline_id long, entry_index int, table_name string")
+    got = {r.column_name.lower(): (r.entries_with_column, r.entries, r.drifting, r.spellings)
+           for r in S.destination_column_drift(names, entries).collect()}
+    assert got == {"site": (2, 2, False, ["Site", "site "]), "units": (1, 2, True, ["Units #"])}
