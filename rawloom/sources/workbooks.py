@@ -55,8 +55,14 @@ def relative_paths(df: DataFrame, folder: str) -> DataFrame:
 
 
 def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread files over tasks by path; decoding is CPU-bound, so parallelism beats packing."""
-    n = max(1, files.sparkSession.sparkContext.defaultParallelism * per_core)
+    """Spread files over tasks by path; decoding is CPU-bound, so parallelism beats packing.
+
+    Up to ``per_core`` tasks per core, but never more tasks than files: counting the
+    paths reads no file bytes, and a small landing area on a large cluster then does not
+    schedule thousands of empty tasks.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism * per_core
+    n = max(1, min(cores, files.select("path").count()))
     return files.repartition(n, "path")
 
 
