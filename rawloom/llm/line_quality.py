@@ -109,16 +109,16 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     common = template_lines(lines, limits.max_host_documents)
     removed = (lines.join(common.withColumnsRenamed({"host": "h", "line": "l"}),
                           F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
-               .groupBy("id").agg(F.sum("chars").alias("lost"), F.collect_set("line").alias("removed_lines")))
+               .groupBy(F.col("id").alias("_id")).agg(F.sum("chars").alias("_lost"), F.collect_set("line").alias("removed_lines")))
     measured = (docs.select(docs[key], text_measures(docs[text], limits).alias("_m"), F.length(docs[text]).alias("_chars"))
                 .select(key, "_m.*", "_chars"))
     few = F.col("n_words") < limits.min_words
     repeats = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    left = 100 * (F.col("_chars") - F.coalesce("lost", F.lit(0)))
-    return (measured.join(removed, measured[key] == removed["id"], "left")
+    left = 100 * (F.col("_chars") - F.coalesce("_lost", F.lit(0)))
+    return (measured.join(removed, measured[key] == removed["_id"], "left")
             .withColumn("base_failed", few | repeats)
             .withColumn("kept", ~F.col("base_failed") & (left >= limits.min_left_percent * F.col("_chars")))
-            .drop("id", "lost", "_chars"))
+            .drop("_id", "_lost", "_chars"))
 
 
 def keep_good_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
