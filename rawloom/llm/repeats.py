@@ -4,8 +4,8 @@
    the least hash. Equal windows give equal phrases, so documents that share a passage share one.
 2. Where phrases recur, all windows are hashed. A window found in two documents is confirmed;
    the document with the smallest id owns it. Adjoining windows of an owner form a passage.
-3. Passages travel to the documents that share a phrase with them. There, automata over pieces
-   of the passages (Aho-Corasick) find every occurrence word by word, and the text is cut.
+3. Passages travel to the documents that share a window with them. There, automata over pieces
+   of the passages (Aho-Corasick) find every occurrence, which is compared word by word and cut.
 
 Hashes only propose candidates; what is removed has been compared as text.
 """
@@ -13,38 +13,86 @@ Hashes only propose candidates; what is removed has been compared as text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rawloom.llm.texts import settle
 
 _WORD = re.compile("[^\x20\x09-\x0D]+")
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BASE = 0x9E3779B97F4A7C15
+_STEP_BYTES = 1 << 20
 _SHARD_CHARS = 2_000_000
 
 
-class Runs:
-    """Hashes of a text's word runs, and which phrase stands for each window of ``window`` words."""
-
-    def __init__(self, words: list[bytes], window: int, phrase: int):
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        up = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _BASE, np.uint64)])
-        down = np.cumprod(np.r_[np.uint64(1), np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64)])
-        self._sums, self._up = np.r_[np.uint64(0), np.cumsum(hashes * down[:-1])], up
-        self.windows = self._hash(window)
-        phrases = self._hash(phrase)
-        within = np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1)
-        self.phrases = phrases[np.arange(len(within)) + within.argmin(1)]  #: of each window
-
-    def _hash(self, size: int) -> np.ndarray:
-        return ((self._sums[size:] - self._sums[:-size]) * self._up[:len(self._sums) - size]).view(np.int64)
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)]) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _run_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Polynomial hash of each run of values, the same wherever the run stands."""
+    up, down = _powers(1 << max(20, len(values).bit_length()))
+    sums = np.r_[np.uint64(0), np.cumsum(values * down[:len(values)])]
+    mixed = (sums[ends] - sums[starts]) * up[:len(sums)][starts]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+class Hashed:
+    """Word places, window hashes and phrases of a few texts at once."""
+
+    def __init__(self, texts: list[bytes], window: int, phrase: int):
+        self.page, self.window = b"\n".join(texts), window
+        codes = np.frombuffer(self.page, np.uint8)
+        edges = np.flatnonzero(np.diff(np.r_[True, _SPACE[codes], True]))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.first = np.searchsorted(self.starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
+        words = _run_hashes(codes + np.uint64(1), self.starts, self.ends)
+        count = len(words)
+        self.windows = _run_hashes(words, slice(0, max(count - window + 1, 0)), slice(window, None)).view(np.int64)
+        least = _run_hashes(words, slice(0, max(count - phrase + 1, 0)), slice(phrase, None)).view(np.int64)
+        wide, span = 1, window - phrase + 1
+        while wide < span:  # the least phrase hash among the first 1, 2, 4, ... and finally all of a window
+            step = min(wide, span - wide)
+            least, wide = np.minimum(least[:-step], least[step:]), wide + step
+        self.phrases = least
+
+    def of(self, text: int) -> slice:
+        """The windows of one text."""
+        return slice(self.first[text], max(self.first[text], self.first[text + 1] - self.window + 1))
+
+    def packed(self, first: int, last: int) -> bytes:
+        """The words from window ``first`` to window ``last``, compressed."""
+        run = self.page[self.starts[first]:self.ends[last + self.window - 1]]
+        return zstandard.compress(b" ".join(run.split()), 1)
+
+
+def _hashed(texts: Iterator[bytes], window: int, phrase: int) -> Iterator[tuple[int, Hashed, slice]]:
+    """(number, hashes, windows) of each text, hashing texts of about a megabyte together."""
+    held: list[bytes] = []
+    done = size = 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size > _STEP_BYTES:
+            hashes = Hashed(held, window, phrase)
+            yield from ((done + k, hashes, hashes.of(k)) for k in range(len(held)))
+            done, size, held = done + len(held), 0, []
+    if held:
+        hashes = Hashed(held, window, phrase)
+        yield from ((done + k, hashes, hashes.of(k)) for k in range(len(held)))
 
 
 def _stretches(chosen: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -53,95 +101,108 @@ def _stretches(chosen: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2].tolist(), edges[1::2].tolist())
 
 
-def _rows(names: list[str], rows: list[tuple], types: list[pa.DataType]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[] for _ in names]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+def _unpack(bodies: pa.Array) -> Iterator[bytes]:
+    return (zstandard.decompress(b.as_py()) for b in bodies)
 
 
-def _pack(words: list[bytes]) -> bytes:
-    return zstandard.compress(b" ".join(words), 1)
+def _with_packed(docs: DataFrame, text: str) -> DataFrame:
+    """The rows with their texts compressed, which halves what a shuffle moves."""
+    names = docs.columns
+    at = names.index(text)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns
+            columns[at] = pa.array([zstandard.compress(t.as_py().encode(), 1) if t.is_valid else None for t in columns[at]], pa.binary())
+            yield pa.record_batch(columns, names=names)
 
-def _unpack(body: bytes) -> list[bytes]:
-    return zstandard.decompress(body).split(b" ")
+    return docs.mapInArrow(pack, T.StructType([T.StructField(f.name, T.BinaryType() if f.name == text else f.dataType) for f in docs.schema]))
 
 
-def _packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch([batch.column(0), pa.array([_pack(t.as_py().encode().split()) for t in batch.column(1)])],
-                              names=["id", "body"])
+def _changes(values: np.ndarray) -> np.ndarray:
+    """The values without direct repetitions."""
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
 def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: int) -> tuple[DataFrame, DataFrame]:
     """Passages with their owners, and which document needs which.
 
     Returns (owner, at, body) and (id, owner, at); ``body`` is the passage's packed words. A
-    document needs the passages of smaller ids with which it shares a phrase.
+    document needs the passages of smaller ids with which it shares a window.
     """
     texts = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("body")).dropna()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, body in zip(*batch.columns):
-                if len(words := body.as_py().encode().split()) >= window:
-                    found = np.unique(Runs(words, window, phrase).phrases)
-                    yield pa.record_batch([pa.array(np.full(len(found), key.as_py(), np.int64)), pa.array(found)], names=["id", "phrase"])
+            bodies = (b.as_py().encode() for b in batch.column(1))
+            found = [_changes(h.phrases[own]) for _, h, own in _hashed(bodies, window, phrase)]
+            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])),
+                                   pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["id", "phrase"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, body, wanted in zip(*(batch.column(c) for c in ("id", "body", "phrases"))):
-                words = _unpack(body.as_py())
-                if len(words) >= window:
-                    shared = np.isin(Runs(words, window, phrase).phrases, wanted.values.to_numpy())
-                    out += [(key.as_py(), a, _pack(words[a:b + window - 1])) for a, b in _stretches(shared)]
-            yield _rows(["id", "at", "body"], out, [pa.int64(), pa.int64(), pa.binary()])
+            ids, wanted = batch.column("id").to_pylist(), batch.column("phrases")
+            ids_out, at_out, bodies = [], [], []
+            for n, h, own in _hashed(_unpack(batch.column("body")), window, phrase):
+                for a, b in _stretches(np.isin(h.phrases[own], wanted[n].values.to_numpy())):
+                    ids_out.append(ids[n])
+                    at_out.append(a)
+                    bodies.append(h.packed(own.start + a, own.start + b - 1))
+            yield pa.record_batch([pa.array(ids_out, pa.int64()), pa.array(at_out, pa.int64()), pa.array(bodies, pa.binary())],
+                                  names=["id", "at", "body"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, body in zip(batch.column("id"), batch.column("body")):
-                found = np.unique(Runs(_unpack(body.as_py()), window, phrase).windows)
-                yield pa.record_batch([pa.array(np.full(len(found), key.as_py(), np.int64)), pa.array(found)], names=["id", "window"])
+            found = [h.windows[own] for _, h, own in _hashed(_unpack(batch.column("body")), window, phrase)]
+            times = [len(f) for f in found]
+            yield pa.record_batch([*(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("kind", "id", "last")),
+                                   pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["kind", "id", "last", "window"])
 
     def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, at, body, wanted in zip(*(batch.column(c) for c in ("id", "at", "body", "windows"))):
-                words = _unpack(body.as_py())
-                runs = Runs(words, window, phrase)
-                for a, b in _stretches(np.isin(runs.windows, wanted.values.to_numpy())):
-                    out.append((key.as_py(), at.as_py() + a, _pack(words[a:b + window - 1]), np.unique(runs.phrases[a:b])))
-            yield _rows(["owner", "at", "body", "phrases"], out, [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())])
+            ids, at, wanted = batch.column("id").to_pylist(), batch.column("at").to_pylist(), batch.column("windows")
+            out: list[tuple] = []
+            for n, h, own in _hashed(_unpack(batch.column("body")), window, phrase):
+                for a, b in _stretches(np.isin(h.windows[own], wanted[n].values.to_numpy())):
+                    out.append((ids[n], at[n] + a, h.packed(own.start + a, own.start + b - 1), h.windows[own][a:b]))
+            columns = list(zip(*out)) or [[]] * 4
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                                  names=["owner", "at", "body", "windows"])
 
     sampled = texts.mapInArrow(sample, "id long, phrase long")
     recurring = (sampled.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                  .where("low < high").select("phrase"))
-    marks = settle(sampled.join(recurring, "phrase").select("id", "phrase"))
-    wanted = marks.groupBy("id").agg(F.collect_list("phrase").alias("phrases"))
-    stretches = settle(texts.mapInArrow(_packed_words, "id long, body binary").join(wanted, "id")
+    wanted = sampled.join(recurring, "phrase").groupBy("id").agg(F.collect_list("phrase").alias("phrases"))
+    stretches = settle(_with_packed(texts, "body").join(wanted, "id")
                        .mapInArrow(mark, "id long, at long, body binary"))
-    confirmed = (stretches.mapInArrow(hash_windows, "id long, window long")
-                 .groupBy("window").agg(F.min("id").alias("id"), F.max("id").alias("high")).where("id < high")
+    # Equal stretches, as exact copies have, are one from here on: the row with the smallest id stands for all.
+    kind = F.xxhash64("body").alias("kind")
+    members = stretches.select("id", kind)
+    spans = members.groupBy("kind").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    distinct = settle(stretches.select("*", kind).join(spans, ["kind", "id"]))
+    windows = distinct.mapInArrow(hash_windows, "kind long, id long, last long, window long")
+    confirmed = (windows.groupBy("window").agg(F.min("id").alias("id"), F.max("last").alias("last")).where("id < last")
                  .groupBy("id").agg(F.collect_list("window").alias("windows")))
-    passages = settle(stretches.join(confirmed, "id")
-                      .mapInArrow(join_windows, "owner long, at long, body binary, phrases array<long>"))
-    needs = (passages.select("owner", "at", F.explode("phrases").alias("phrase")).join(marks, "phrase")
-             .where("owner < id").select("id", "owner", "at").distinct())
+    passages = settle(distinct.join(confirmed, "id")
+                      .mapInArrow(join_windows, "owner long, at long, body binary, windows array<long>"))
+    owned = passages.select("owner", "at", F.explode("windows").alias("window"))
+    needs = (windows.join(owned, "window").where("owner < last").select("kind", "owner", "at").distinct()
+             .join(members, "kind").where("owner < id").select("id", "owner", "at").distinct())
     return passages.select("owner", "at", "body"), needs
 
 
 class PhraseAutomaton:
     """Finds occurrences of at least ``window`` words of given passages.
 
-    Passages are cut into pieces of half a window, so that every such occurrence holds a whole
-    piece. The automaton finds the pieces; each is then extended as far as passage and text agree.
+    The automaton looks for short pieces, spaced so that every such occurrence holds a whole
+    one. Each piece found is then extended as far as passage and text agree.
     """
 
-    def __init__(self, passages: list[tuple[int, list[str]]], window: int):
-        self.passages, self.window, self.piece = passages, window, window // 2
+    def __init__(self, passages: list[tuple[int, list[str]]], window: int, piece: int = 8):
+        self.passages, self.window, self.piece = passages, window, min(piece, window)
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, words) in enumerate(passages):
-            for at in range(0, len(words) - self.piece + 1, self.piece):
+            for at in range(0, len(words) - self.piece + 1, window - self.piece + 1):
                 places.setdefault(f" {' '.join(words[at:at + self.piece])} ", []).append((n, at))
         self.automaton = ahocorasick.Automaton()
         for piece, found in places.items():
@@ -151,14 +212,10 @@ class PhraseAutomaton:
     def repeated(self, key: int, words: list[str]) -> np.ndarray:
         """Which words of document ``key`` repeat a passage of a smaller id."""
         gone = np.zeros(len(words), bool)
-        word_at = {}
-        offset = 0
-        for n, word in enumerate(words):
-            word_at[offset] = n
-            offset += len(word) + 1
+        offsets = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
         reached: dict[tuple[int, int], int] = {}
         for end, (size, places) in self.automaton.iter(f" {' '.join(words)} "):
-            start = word_at[end - size + 1]
+            start = bisect_left(offsets, end - size + 1)
             for n, at in places:
                 owner, passage = self.passages[n]
                 if owner >= key or reached.get((n, start - at), 0) > start:
@@ -174,9 +231,9 @@ class PhraseAutomaton:
         return gone
 
 
-def _cut(text: str, gone: np.ndarray, spans: list[tuple[int, int]]) -> str:
+def _cut(text: str, gone: np.ndarray) -> str:
     """The text without the chosen words and the white space after them."""
-    starts = [*(s for s, _ in spans), len(text)]
+    starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
     kept, at = [], 0
     for a, b in _stretches(gone):
         kept.append(text[at:starts[a]])
@@ -197,13 +254,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     given = (needs.join(passages, ["owner", "at"]).groupBy(F.col("id").alias("_id"))
              .agg(F.collect_list(F.struct("owner", "at", "body")).alias("_passages")))
     base = docs.drop("n_words", "n_removed")
-    rows = base.join(given, base[key] == F.col("_id"), "left").drop("_id")
+    packed = _with_packed(base, text)
+    rows = packed.join(given, packed[key] == F.col("_id"), "left").drop("_id")
     names = base.columns
     at_key, at_text = names.index(key), names.index(text)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = batch.column(at_text).to_pylist(), []
+            texts = [zstandard.decompress(t.as_py()).decode() if t.is_valid else None for t in batch.column(at_text)]
+            counts = []
             removed = [0] * len(texts)
             held: dict[tuple[int, int], list[str]] = {}
             waiting: list[int] = []
@@ -212,10 +271,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             def run_shard() -> None:
                 automaton = PhraseAutomaton([(owner, words) for (owner, _), words in held.items()], window)
                 for n in waiting:
-                    spans = [m.span() for m in _WORD.finditer(texts[n])]
-                    gone = automaton.repeated(batch.column(at_key)[n].as_py(), [texts[n][a:b] for a, b in spans])
-                    removed[n] = int(gone.sum())
-                    texts[n] = _cut(texts[n], gone, spans)
+                    words = b" ".join(texts[n].encode().split()).decode().split(" ")
+                    gone = automaton.repeated(batch.column(at_key)[n].as_py(), words)
+                    if gone.any():
+                        removed[n] = int(gone.sum())
+                        texts[n] = _cut(texts[n], gone)
                 held.clear()
                 waiting.clear()
 
@@ -223,7 +283,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 counts.append(len((texts[n] or "").encode().split()))
                 for p in passages.as_py() or []:
                     if (p["owner"], p["at"]) not in held:
-                        held[p["owner"], p["at"]] = words = [w.decode() for w in _unpack(p["body"])]
+                        held[p["owner"], p["at"]] = words = zstandard.decompress(p["body"]).decode().split(" ")
                         chars += sum(map(len, words))
                 if passages.is_valid:
                     waiting.append(n)
@@ -233,9 +293,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             if waiting:
                 run_shard()
             columns = batch.columns[:-1]
-            columns[at_text] = pa.array(texts, batch.schema.types[at_text])
+            columns[at_text] = pa.array(texts, pa.string())
             yield pa.record_batch([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
                                   names=[*names, "n_words", "n_removed"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema)
-    return rows.mapInArrow(shorten, f"{fields}, n_words long, n_removed long")
+    return rows.mapInArrow(shorten, T.StructType([*base.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
