@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _WORD_START = regex.compile(r"(?<=\S\s)\S")
-_MEMO_WORDS = 200_000
+_MEMO_WORDS = 600_000
 
 #: Tokens of a piece of text, as (start, end, id) with offsets into the piece.
 Encode = Callable[[str], list[tuple[int, int, int]]]
@@ -69,6 +71,7 @@ def count_in_chunks(text: str, encode: Encode, chunk: int, overlap: int) -> int:
 @lru_cache(maxsize=4)
 def _counter(path: str, huge: int, overlap: int) -> Callable[[str], int]:
     """Counter for one tokenizer file; it remembers counts of frequent words between texts."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -89,9 +92,11 @@ def _counter(path: str, huge: int, overlap: int) -> Callable[[str], int]:
         words = text.encode().split()
         if len(memo) > _MEMO_WORDS:
             memo.clear()
-        new = [w for w in dict.fromkeys(words) if w not in memo]
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        memo.update(zip(new, map(len, found)))
+        if new := [w for w in dict.fromkeys(words) if w not in memo]:
+            line = b" ".join(new).decode()
+            ends = np.flatnonzero(np.array(list(line + " ")) == " ")
+            starts = [a for a, _ in tokenizer.encode(line, add_special_tokens=False).offsets]
+            memo.update(zip(new, np.bincount(np.searchsorted(ends, starts), minlength=len(new)).tolist()))
         return sum(map(memo.__getitem__, words))
 
     return count
