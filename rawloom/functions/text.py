@@ -50,6 +50,9 @@ def _plain_double(c: Column) -> Column:
     and '1.2345E7' reads '12345000.0'. NaN and infinities keep Spark's spelling.
     """
     s = c.cast("string")
+    # Some Java versions print a digit too many, as 9.999999999999999E22 for 1e23.
+    short = F.format_string("%.14E", c)
+    s = F.when(s.contains("E") & (short.cast("double") == c), short).otherwise(s)
     mant = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).cast("int")
     neg = mant.startswith("-")

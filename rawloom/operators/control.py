@@ -237,10 +237,13 @@ def register_files(ledger: DataFrame, arrival_paths: DataFrame, as_of: Column, r
 
     Earlier rows with an arriving base name become 'Deleted'; every distinct arriving path
     gets a new row with id ``max(file_id) + position`` in path order, 'Active' unless a
-    later arriving path has the same base name.
+    later arriving path has the same base name. Arrivals may carry their own ``etl_id``;
+    ``run_etl_id`` stands in where they don't.
     """
-    arrivals = arrival_paths.select(F.col("path").alias("file_path")).filter(F.col("file_path").isNotNull()).distinct() \
-        .withColumn("file_name", base_name(F.col("file_path")))
+    own = F.col("etl_id") if "etl_id" in arrival_paths.columns else F.lit(None)
+    arrivals = (arrival_paths.filter(F.col("path").isNotNull()).groupBy(F.col("path").alias("file_path"))
+                .agg(F.coalesce(F.max(own), F.lit(run_etl_id)).cast("bigint").alias("etl_id"))
+                .withColumn("file_name", base_name(F.col("file_path"))))
     names = arrivals.select("file_name").distinct().withColumn("_arriving", F.lit(True))
     top = ledger.agg(F.max("file_id")).collect()[0][0] or 0
     old = (ledger.join(names, "file_name", "left")
@@ -254,8 +257,7 @@ def register_files(ledger: DataFrame, arrival_paths: DataFrame, as_of: Column, r
            .withColumn("_pos", F.row_number().over(order))
            .withColumn("_last", F.max("file_path").over(last_of_name))
            .select((F.lit(top) + F.col("_pos")).cast("bigint").alias("file_id"),
-                   F.lit(run_etl_id).cast("bigint").alias("etl_id"),
-                   "file_name", "file_path",
+                   "etl_id", "file_name", "file_path",
                    F.to_date(as_of).alias("file_date"),
                    F.lit(True).alias("file_import"),
                    F.when(F.col("file_path") == F.col("_last"), F.lit("Active")).otherwise(F.lit("Deleted"))

@@ -72,7 +72,9 @@ class RunPlan:
 
 def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     """Validate the named pipelines end to end and report what an ingest would load."""
-    named = landing.pipelines.join(runs.select("pipeline_name", "job_run_id").distinct(), "pipeline_name")
+    # One run per pipeline, its newest, so that every pipeline is reported once.
+    newest = runs.groupBy("pipeline_name").agg(F.max("job_run_id").alias("job_run_id"))
+    named = landing.pipelines.join(newest, "pipeline_name")
     etl = C.attach_etl_id(landing.history).select("job_run_id", "etl_id", F.col("status").alias("_etl_status"))
     cfg = landing.config.select("pipeline_id", "db_catalog")
     problems = (landing.problems.filter(F.col("problem") != "skipped")
@@ -256,7 +258,7 @@ def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: s
     Moves are file-system metadata operations, one per input workbook of the run, issued
     from the driver through Hadoop's FileSystem API. They are retry-safe: a source that
     is gone while its destination exists was moved by an earlier attempt. An existing
-    destination is never overwritten; the file is archived under ``<name>.<run key>``.
+    destination is never overwritten; the file is archived under ``<name>.<run key>-<digest of its path>``.
     A failed move to the failure folder is ignored.
     """
     jvm = spark.sparkContext._jvm
@@ -271,7 +273,7 @@ def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: s
         src = jvm.org.apache.hadoop.fs.Path(root + r.path)
         dst = jvm.org.apache.hadoop.fs.Path(root + r.destination)
         fs = src.getFileSystem(conf)
-        alt = jvm.org.apache.hadoop.fs.Path(root + r.destination + "." + key)
+        alt = jvm.org.apache.hadoop.fs.Path(root + r.destination + "." + key + "-" + hashlib.sha256(r.path.encode()).hexdigest()[:8])
         ok = False
         try:
             if fs.exists(src):
@@ -287,12 +289,14 @@ def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: s
 
 
 def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str, as_of: Column | str | None = None,
-           null_text: str | None = None, landing_root: str | None = None) -> DataFrame:
+           null_text: str | None = None, landing_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Run the ingest and return its report ('loaded', 'failed', 'skipped' per row).
 
     With ``landing_root`` (the folder the landing paths are relative to) the inputs are
     moved to their archive or failure folders after data and audit are written; a failed
-    archive move fails the run (its files end 'Failed' and an error is raised).
+    archive move fails the run (its files end 'Failed' and an error is raised). With
+    ``raise_on_failure`` a run with failed pipelines also ends in an error, after data, audit
+    and ledger are complete, so that a scheduler sees it.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
@@ -319,8 +323,7 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
     with _step("register"):
         if store.tag(LEDGER) != f"{key}-registered" and store.tag(LEDGER) != f"{key}-finished":
             arrivals = files.groupBy("path").agg(F.max("etl_id").alias("etl_id"))
-            etl_of_run = arrivals.agg(F.max("etl_id")).collect()[0][0]
-            ledger = C.register_files(store.read(LEDGER), arrivals.select("path"), ts, etl_of_run)
+            ledger = C.register_files(store.read(LEDGER), arrivals, ts, None)
             store.overwrite(LEDGER, ledger, tag=f"{key}-registered")
         ledger = store.read(LEDGER)
 
@@ -345,6 +348,9 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
              .join(outcome, "pipeline_id")
              .select("pipeline_id", "path", F.when(F.col("outcome") == "Success", F.col("archive_path"))
                      .otherwise(F.col("failure_path")).alias("destination"), "outcome"))
+    # Pipelines may share an input: it moves once, as a failure if it failed for any of them.
+    moves = (moves.groupBy("path").agg(F.min(F.struct("outcome", "pipeline_id", "destination")).alias("move"))
+             .select("move.pipeline_id", "path", "move.destination", "move.outcome"))
     if store.tag(MOVES) != key:
         store.overwrite(MOVES, moves, tag=key)
     move_failures: list[tuple[int, str]] = []
@@ -357,8 +363,8 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
             "pipeline_id", F.when(F.col("_mf"), F.lit("Failed")).otherwise(F.col("outcome")).alias("outcome"))
 
     if store.tag(LEDGER) != f"{key}-finished":
-        new_ids = ledger.join(files.select(F.col("path").alias("file_path")).distinct(), "file_path", "left_semi") \
-            .filter(F.col("file_status") == "Active")
+        # The newest row of each path is the one that this run registered.
+        new_ids = ledger.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
         per_file = (files.join(outcome, "pipeline_id").groupBy(F.col("path").alias("file_path"))
                     .agg(F.when(F.max(F.col("outcome") == "Failed"), F.lit("Failed")).otherwise(F.lit("Success"))
                          .alias("outcome")))
@@ -366,7 +372,12 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
         store.overwrite(LEDGER, C.set_file_status(ledger, outs), tag=f"{key}-finished")
     if move_failures:
         raise RuntimeError(f"archive moves failed after the data was written: {move_failures}")
-    return store.read("_report")
+    report = store.read("_report")
+    if raise_on_failure:
+        failed = report.filter(F.col("status") == "failed").select("pipeline_name").distinct()
+        if count := failed.count():
+            raise RuntimeError(f"{count} pipelines failed, among them {[r[0] for r in failed.limit(10).collect()]}")
+    return report
 
 
 def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None = None) -> DataFrame:
@@ -378,7 +389,7 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
 
 def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, store_root: str,
                as_of: Column | str | None = None, null_text: str | None = None,
-               landing_root: str | None = None) -> DataFrame:
+               landing_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Ingest ``runs`` into the store at ``store_root``.
 
     Control tables come from ``base_dir``. The landing area is the ``workbook_files``
@@ -391,4 +402,4 @@ def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: st
 
         files = read_landing(spark, landing_root)
     landing = Landing(spark, base_dir, files=files).for_pipelines(runs)
-    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text, landing_root)
+    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text, landing_root, raise_on_failure)

@@ -33,14 +33,15 @@ _SHEETS_ARROW = pa.schema([
 BATCH_ROWS = 4096
 
 
-def read_landing(spark: SparkSession, folder: str, pattern: str = "*.xls*", relative: bool = True) -> DataFrame:
-    """List (and lazily read) every workbook under ``folder`` with the ``binaryFile`` source.
+def read_landing(spark: SparkSession, folder: str, relative: bool = True) -> DataFrame:
+    """List (and lazily read) every file under ``folder`` with the ``binaryFile`` source.
+
+    Workbooks are told by their content, whatever their names; the scan reports other files.
 
     With ``relative`` the paths are rewritten from ``file:/.../folder/x/y.xlsx`` (or any
     other scheme) to ``/x/y.xlsx``, the form configuration tables use for the landing root.
     """
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-          .option("recursiveFileLookup", "true").load(folder))
+    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
     out = df.select(F.col("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
     return relative_paths(out, folder) if relative else out
 

@@ -21,9 +21,6 @@ import zipfile
 from xml.etree import ElementTree as ET
 from xml.parsers import expat
 
-# Upper bound on the decompressed size of one workbook, against zip bombs.
-MAX_UNCOMPRESSED_BYTES = 1 << 31
-
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
@@ -97,16 +94,13 @@ def serial_to_text(serial: float, date1904: bool) -> str:
 class Workbook:
     """Index of one workbook: sheet names and parts, shared strings, date styles, epoch."""
 
-    def __init__(self, data: bytes, max_uncompressed: int = MAX_UNCOMPRESSED_BYTES):
+    def __init__(self, data: bytes):
         if data is None:
             raise WorkbookError("empty file")
         try:
             self.zip = zipfile.ZipFile(io.BytesIO(data))
         except zipfile.BadZipFile as exc:
             raise WorkbookError(f"not a zip archive: {exc}") from exc
-        total = sum(i.file_size for i in self.zip.infolist())
-        if total > max_uncompressed:
-            raise WorkbookError(f"decompressed size {total} exceeds {max_uncompressed}")
         self.names = set(self.zip.namelist())
         self.workbook_part = self._main_part()
         self.sheets, self.date1904 = self._read_workbook()

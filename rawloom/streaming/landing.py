@@ -17,11 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rawloom.sources import workbooks as W
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 64, pattern: str = "*.xls*") -> DataFrame:
-    """Arriving workbook files of ``folder`` as a stream of (path, modification_time, length, content)."""
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """Arriving files of ``folder`` as a stream of (path, modification_time, length, content)."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     df = (spark.readStream.format("binaryFile").schema(schema)
-          .option("pathGlobFilter", pattern)
           .option("recursiveFileLookup", "true")
           .option("maxFilesPerTrigger", files_per_batch)
           .option("maxFileAge", "3650000d")

@@ -180,3 +180,36 @@ def test_unknown_batch_columns_stop_the_run_before_writes(spark):
     ingest.check_destinations(store, {"c.s.T": ["site"], "c.s.New": ["anything"]})
     with pytest.raises(ValueError, match="Extra"):
         ingest.check_destinations(store, {"c.s.T": ["Site", "Extra"]})
+
+
+def test_inputs_are_told_by_content_not_by_name(spark, tmp_path):
+    from rawloom.sources import workbooks
+    from tests.xlsx_samples import sample_workbook
+
+    for name in ("UPPER.XLSX", "no_suffix", "notes.txt"):
+        (tmp_path / name).write_bytes(b"plain text" if name == "notes.txt" else sample_workbook())
+    sheets = workbooks.list_sheets(workbooks.read_landing(spark, str(tmp_path))).collect()
+    assert {r.path for r in sheets if r.error is None} == {"/UPPER.XLSX", "/no_suffix"}
+    assert [r.path for r in sheets if r.error is not None] == ["/notes.txt"]
+
+
+def test_arriving_files_keep_their_own_load_id(spark):
+    from pyspark.sql import functions as F
+
+    from rawloom.operators import control
+
+    ledger = spark.createDataFrame([], "file_id long, etl_id long, file_name string, file_path string, file_date date, "
+                                       "file_import boolean, file_status string, created_date timestamp")
+    arrivals = spark.createDataFrame([("/a/x.xlsx", 13), ("/b/y.xlsx", 32)], "path string, etl_id long")
+    rows = control.register_files(ledger, arrivals, F.to_timestamp(F.lit("2024-03-15 12:00:00")), None).collect()
+    assert {r.file_path: r.etl_id for r in rows} == {"/a/x.xlsx": 13, "/b/y.xlsx": 32}
+
+
+def test_doubles_render_in_shortest_form(spark):
+    from pyspark.sql import types as T
+
+    from rawloom.functions.text import render_text
+
+    df = spark.createDataFrame([(1e23,), (1.5e10,), (0.0001,), (2.0,)], "x double")
+    got = [r[0] for r in df.select(render_text(df.x, T.DoubleType())).collect()]
+    assert got == ["1" + "0" * 23 + ".0", "15000000000.0", "0.0001", "2.0"]
