@@ -171,18 +171,18 @@ def _hit_hashes(batch_rows: DataFrame) -> DataFrame:
 def expire_missing(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Flag deleted every row that is not active or whose stored hash is not in the batch.
 
-    One shuffle join of the target with the batch's distinct hashes (adaptive execution
-    broadcasts them when small and splits skewed hash partitions otherwise).
+    Only active rows with a hash are joined with the batch's distinct hashes (adaptive
+    execution broadcasts them when small and splits skewed hash partitions otherwise). All
+    other rows end deleted whatever the batch holds, so they pass by the join.
     """
     t = with_bool_flag(target)
     if find_column(t, HASH) is None:
         t = t.withColumn(HASH, F.lit(None).cast("string"))
     hits = _hit_hashes(_batch_rows(t, batch))
-    cols = t.columns
-    j = t.join(hits, on=HASH, how="left")
-    keep = (F.col(FLAG) == F.lit(False)) & F.col("_hit").isNotNull()
-    return j.select(*[(F.when(keep, F.lit(False)).otherwise(F.lit(True)).alias(FLAG) if c == FLAG else _q(c))
-                      for c in cols])
+    open_rows = F.coalesce(F.col(FLAG) == F.lit(False), F.lit(False)) & F.col(HASH).isNotNull()
+    j = t.filter(open_rows).join(hits, on=HASH, how="left")
+    judged = j.select(*[F.col("_hit").isNull().alias(FLAG) if c == FLAG else _q(c) for c in t.columns])
+    return judged.unionByName(t.filter(~open_rows).withColumn(FLAG, F.lit(True)))
 
 
 # --------------------------------------------------------------------------- occurrence bookkeeping

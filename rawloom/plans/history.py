@@ -146,28 +146,36 @@ def approx_distinct_hashes_per_load(spark: SparkSession, base_dir: str, table: s
                  F.approx_count_distinct("row_hash", 0.01).cast("double").alias("distinct_hashes")))
 
 
+def _contents_per_load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Rows ``n`` per load and content ``h``, with the load's number ``no`` and the load after it."""
+    df = load_table(spark, base_dir, table).filter(F.col("etl_id").isNotNull() & (F.col("etl_id") != -1))
+    order = Window.orderBy("etl_id")  # over load ids only
+    numbered = df.select("etl_id").distinct().select(
+        "etl_id", F.row_number().over(order).alias("no"), F.lead("etl_id").over(order).alias("next_etl_id"))
+    return (df.select("etl_id", loads.hash_of_business_values(df).alias("h"))
+            .groupBy("etl_id", "h").agg(F.count(F.lit(1)).alias("n")).join(numbered, "etl_id"))
+
+
 def load_change_summary(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:
     """Between each load and the previous one: rows added, removed and unchanged by content."""
-    df = load_table(spark, base_dir, table).filter(F.col("etl_id").isNotNull() & (F.col("etl_id") != -1))
-    counts = (df.select("etl_id", loads.hash_of_business_values(df).alias("h"))
-              .groupBy("etl_id", "h").agg(F.count(F.lit(1)).alias("n")))
-    loads_ = counts.groupBy("etl_id").agg(F.sum("n").alias("total"))
+    by_content = Window.partitionBy("h").orderBy("no")  # at most one row per load
+    held = _contents_per_load(spark, base_dir, table).withColumn(
+        "same", F.when(F.lag("no").over(by_content) == F.col("no") - 1, F.least("n", F.lag("n").over(by_content))))
+    totals = held.groupBy("etl_id").agg(F.sum("n").alias("total"), F.coalesce(F.sum("same"), F.lit(0)).alias("unchanged"))
     order = Window.orderBy("etl_id")
-    seq = loads_.withColumn("previous_etl_id", F.lag("etl_id").over(order)).withColumn(
-        "previous_total", F.lag("total").over(order))
-    cur = counts.alias("c")
-    prev = counts.select(F.col("etl_id").alias("p_etl"), F.col("h").alias("p_h"), F.col("n").alias("p_n"))
-    pairs = (seq.filter(F.col("previous_etl_id").isNotNull())
-             .select("etl_id", "previous_etl_id"))
-    common = (cur.join(pairs, "etl_id")
-              .join(prev, (F.col("previous_etl_id") == F.col("p_etl")) & (F.col("h") == F.col("p_h")))
-              .groupBy("etl_id").agg(F.sum(F.least("n", "p_n")).alias("unchanged")))
-    return (seq.filter(F.col("previous_etl_id").isNotNull())
-            .join(common, "etl_id", "left")
-            .select("etl_id", "previous_etl_id",
-                    (F.col("total") - F.coalesce("unchanged", F.lit(0))).cast("bigint").alias("added"),
-                    (F.col("previous_total") - F.coalesce("unchanged", F.lit(0))).cast("bigint").alias("removed"),
-                    F.coalesce("unchanged", F.lit(0)).cast("bigint").alias("unchanged")))
+    return (totals.withColumns({"previous_etl_id": F.lag("etl_id").over(order), "previous": F.lag("total").over(order)})
+            .filter(F.col("previous_etl_id").isNotNull())
+            .select("etl_id", "previous_etl_id", (F.col("total") - F.col("unchanged")).alias("added"),
+                    (F.col("previous") - F.col("unchanged")).alias("removed"), "unchanged"))
+
+
+def content_validity_periods(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:
+    """For each row content, the unbroken runs of loads that held it and the load that ended each run."""
+    by_content = Window.partitionBy("h").orderBy("no")
+    runs = _contents_per_load(spark, base_dir, table).withColumn("run", F.col("no") - F.row_number().over(by_content))
+    return (runs.groupBy("h", "run").agg(F.min("etl_id").alias("first_etl_id"), F.max("etl_id").alias("last_etl_id"),
+                                         F.max_by("next_etl_id", "no").alias("ended_by_etl_id"))
+            .select(F.col("h").alias("row_hash"), "first_etl_id", "last_etl_id", "ended_by_etl_id"))
 
 
 def publish_backfill_diff(spark: SparkSession, base_dir: str, table: str = RAW, external: str = EXTERNAL) -> DataFrame:

@@ -167,3 +167,14 @@ def test_added_landing_reports(spark):
     got = {r.column_name.lower(): (r.entries_with_column, r.entries, r.drifting, r.spellings)
            for r in S.destination_column_drift(names, entries).collect()}
     assert got == {"site": (2, 2, False, ["Site", "site "]), "units": (1, 2, True, ["Units #"])}
+
+
+def test_column_differences_name_both_sides(spark):
+    from rawloom.plans.scheduled import column_differences
+
+    batches = spark.createDataFrame([(1, 0, "c.s.T", "Site"), (1, 0, "c.s.T", "New"), (2, 0, "c.s.t", "new"), (1, 1, "c.s.u", "x"),
+                                     (1, 0, "c.s.T", None)], "pipeline_id long, entry_index int, table_name string, column_name string")
+    listing = spark.createDataFrame([("c.s.t", "SITE"), ("c.s.t", "Old"), ("c.s.t", "Old"), ("c.s.t", "etl_id"), ("c.s.v", "y")],
+                                    "table_name string, column_name string")
+    got = {tuple(r) for r in column_differences(batches, listing).collect()}
+    assert got == {("c.s.t", "new", "unknown_in_target", 2), ("c.s.t", "old", "missing_in_batch", 0)}

@@ -163,3 +163,15 @@ def test_batch_column_operators(spark):
     assert len({r.row_hash for r in a.collect()}) == 2
     d = K.with_row_hash(spark.createDataFrame([(None, "x"), ("NULL", "x")], "a string, b string"))
     assert len({r.row_hash for r in d.collect()}) == 1
+
+
+def test_validity_periods_are_unbroken_runs_of_loads(spark, tmp_path):
+    from collections import Counter
+
+    from rawloom.plans import history
+
+    held = {"a": [1, 2, 5, 9], "b": [1, 5], "c": [2, 9]}  # loads are 1, 2, 5 and 9
+    rows = [(v, load, 7) for v, loads_ in held.items() for load in loads_ for _ in range(2)] + [("a", -1, None), ("a", None, None)]
+    spark.createDataFrame(rows, "Site_Code string, etl_id long, file_id long").write.parquet(str(tmp_path / "bronze_perf.parquet"))
+    got = Counter(tuple(r)[1:] for r in history.content_validity_periods(spark, str(tmp_path)).collect())
+    assert got == Counter([(1, 9, None), (1, 1, 2), (5, 5, 9), (2, 2, 5), (9, 9, None)])
