@@ -2,7 +2,7 @@
 
     python -m rawloom report validate_load_config --tables /data/tables
     python -m rawloom dry-run --tables /data/tables --run fin_sites=run-0001
-    python -m rawloom ingest --tables /data/tables --store /shared/bronze --strategy hash \\
+    python -m rawloom ingest --tables /data/tables --database bronze --strategy hash \\
         --run fin_sites=run-0001 [--landing /shared/landing] [--as-of "2024-03-15 12:00:00"]
 
 Reports are the job functions of ``rawloom.plans.landing`` and ``rawloom.plans.history``
@@ -18,6 +18,7 @@ import sys
 from rawloom.plans import history, ingest, landing
 from rawloom.plans.landing import Landing
 from rawloom.session import build_session
+from rawloom.sources.tables import CatalogTables
 
 
 def _reports() -> dict:
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         if p is not rep:
             p.add_argument("--run", action="append", default=[], help="PIPELINE=RUN_ID, repeatable")
     ing = sub.choices["ingest"]
-    ing.add_argument("--store", required=True, help="root folder of the raw tables, ledger and audit")
+    ing.add_argument("--database", required=True, help="catalog database of the raw tables, ledger and audit")
     ing.add_argument("--strategy", required=True, choices=ingest.STRATEGIES)
     ing.add_argument("--landing", help="landing folder of workbook files (default: the workbook_files table)")
     ing.add_argument("--as-of", help="clock of the run, 'YYYY-MM-DD HH:MM:SS' (default: now)")
@@ -76,8 +77,8 @@ def main(argv: list[str] | None = None) -> int:
         _emit(ingest.dry_run(Landing(spark, args.tables).for_pipelines(runs), runs), args.show, args.out)
     else:
         runs = _runs(spark, args.run)
-        report = ingest.run_ingest(spark, args.tables, runs, args.strategy, args.store, args.as_of,
-                                   landing_root=args.landing)
+        report = ingest.run_ingest(spark, args.tables, runs, args.strategy, CatalogTables(spark, args.database), args.as_of,
+                                   landing_root=args.landing, raise_on_failure=True)
         _emit(report, args.show, args.out)
     return 0
 

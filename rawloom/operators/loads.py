@@ -1,7 +1,7 @@
 """Load strategies for raw history tables, each returning the table's next state.
 
 All operators are lazy ``DataFrame -> DataFrame`` functions; saving the result is the
-caller's choice (see ``rawloom.sources.tables.TableStore``). Rows carry no key, so
+caller's choice (see ``rawloom.sources.tables.CatalogTables``). Rows carry no key, so
 change capture works on content hashes and on multisets of equal rows.
 
 Scale notes. Keyless tables can hold huge groups of identical rows (reloads appending

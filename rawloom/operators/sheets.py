@@ -11,12 +11,13 @@ per-entry metadata is joined back to the grid, never collected.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rawloom.functions.hashing import HASH_SEPARATOR, LINEAGE_COLUMNS, NULL_TEXT
 from rawloom.functions.names import column_identifier, unique_names
-from rawloom.functions.text import MISSING_TOKENS, is_missing
+from rawloom.functions.text import MISSING_TOKENS, is_missing, unify_missing
 
 ENTRY = ["pipeline_id", "entry_index"]
 _WS_ONLY = r"(?U)^\s+$"
@@ -154,6 +155,16 @@ def sheet_rows(entries: DataFrame, grid: DataFrame) -> DataFrame:
         *ENTRY, "row_index", "cells")
 
 
+def without_footer(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Leave out each entry's last ``footer_rows_to_skip`` data rows; the header row always stays."""
+    sheet = Window.partitionBy(*ENTRY)  # at most the rows of one sheet
+    counted = rows.join(entries.select(*ENTRY, F.col("footer_rows_to_skip").try_cast("bigint").alias("_footer")), ENTRY)
+    return (counted.withColumns({"_from_end": F.row_number().over(sheet.orderBy(F.desc("row_index"))),
+                                 "_header": F.min("row_index").over(sheet)})
+            .filter((F.col("_from_end") > F.coalesce("_footer", F.lit(0))) | (F.col("row_index") == F.col("_header")))
+            .select(*rows.columns))
+
+
 def header_names(cells: Column, width: Column) -> Column:
     """Header texts for positions 0..width-1: empty ones 'Unnamed: i', repeats 'X.1', 'X.2'..."""
     raw = F.transform(F.sequence(F.lit(0), width - 1),
@@ -221,6 +232,22 @@ def normalize_column_names(profile: DataFrame) -> DataFrame:
                     F.get("_n", F.col("_i")).alias("column_name"))
 
 
+def clean_records(data: DataFrame, names: DataFrame) -> DataFrame:
+    """Data rows as cells under their final column names, with the content hash of each row."""
+    field = F.struct("column_name", "position")
+    fields = (names.filter(F.col("column_name").isNotNull()).groupBy(*ENTRY)
+              .agg(F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("_kept"),
+                   F.array_sort(F.collect_list(F.when(~F.lower("column_name").isin(*LINEAGE_COLUMNS), field))).alias("_hashed")))
+
+    def values(fields: str) -> Column:
+        return F.transform(fields, lambda f: unify_missing(F.get(F.col("cells"), f["position"])))
+
+    hashed = F.transform(values("_hashed"), lambda v: F.coalesce(v, F.lit(NULL_TEXT)))
+    return data.join(fields, ENTRY).select(
+        *ENTRY, "row_index", F.transform("_kept", lambda f: f["column_name"]).alias("columns"),
+        values("_kept").alias("cells"), F.sha2(F.array_join(hashed, HASH_SEPARATOR), 256).alias("row_hash"))
+
+
 def find_empty_sheets(entries: DataFrame, headers: DataFrame, profile: DataFrame) -> DataFrame:
     """Selected entries left with no data rows ('no_rows') or no kept column ('no_columns')."""
     kept = profile.groupBy(*ENTRY).agg(F.count_if(~F.col("dropped") & ~F.col("blank_header")).alias("_kept"))

@@ -1,61 +1,66 @@
 """Publishing raw tables to an external catalog and backfilling them from it.
 
-Publishing copies each listed raw table's active rows to a target store, replacing the
+Publishing copies each listed raw table's active rows to a target database, replacing the
 target table (schema included) under the lower-cased name, with the load id reset to
 -1. Tables go one after another in list order; an error stops the rest and leaves the
 earlier targets replaced. Backfill appends every row of an external table to its raw
 table as active text rows with load id -1 and no file; running it twice appends twice.
 
-Both are single scans with narrow projections: no shuffle. An external catalog is any
-``TableStore`` root, or any Spark catalog or JDBC source read by the caller.
+Both are single scans with narrow projections: no shuffle. Sources are read in place, and a
+history table without its expired rows. An external table may come from any Spark catalog
+(``spark.table``) or from a database (``rawloom.sources.tables.read_jdbc``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rawloom.functions.hashing import LINEAGE_COLUMNS
 from rawloom.operators import loads
-from rawloom.session import fresh_dir
-from rawloom.sources.tables import TableStore, load_table
+from rawloom.sources.tables import CatalogTables, fresh_tables, load_table
+
+
+def publish(sources: dict[str, DataFrame], target: CatalogTables, etl_id: int = -1) -> list[str]:
+    """Publish each source (name -> rows) in order; returns the names of the target tables."""
+    for name, rows in sources.items():
+        target.overwrite(name.lower(), loads.publish_rows(rows, etl_id))
+    return [name.lower() for name in sources]
+
+
+def backfill(external: dict[str, DataFrame], raw: CatalogTables, etl_id: int = -1) -> None:
+    """Append each external table (raw table name -> rows) to its raw table, independently of the others."""
+    for name, rows in external.items():
+        raw.append(name, loads.as_text_rows(rows, raw.read(name).schema, etl_id))
 
 
-def publish(source: TableStore, target: TableStore, tables: list[str], etl_id: int = -1) -> list[tuple[str, str, int]]:
-    """Publish each table in order; returns (source, target, rows written) per table."""
-    report = []
-    for name in tables:
-        rows = loads.publish_rows(source.read(name), etl_id)
-        written = target.overwrite(name.lower(), rows)
-        report.append((name, name.lower(), written.count()))
-    return report
+def published_cells(target: CatalogTables, names: list[str]) -> DataFrame:
+    """The rows of all named tables in one shape: table, lower-case business columns, their cells, load id."""
 
+    def cells(name: str) -> DataFrame:
+        rows = target.read(name)
+        columns = sorted((c.lower(), c) for c in rows.columns if c.lower() not in LINEAGE_COLUMNS)
+        return rows.select(F.lit(name).alias("target_table"), F.array(*[F.lit(c) for c, _ in columns]).alias("columns"),
+                           F.array(*[F.col(f"`{c}`") for _, c in columns]).alias("cells"), "etl_id")
 
-def backfill(external: TableStore, raw: TableStore, pairs: list[tuple[str, str]], etl_id: int = -1) -> list[tuple[str, str, int]]:
-    """Append each external table to its raw table (one independent append per pair)."""
-    report = []
-    for ext_name, raw_name in pairs:
-        target = raw.read(raw_name)
-        rows = loads.as_text_rows(external.read(ext_name), target.schema, etl_id)
-        raw.append(raw_name, rows)
-        report.append((ext_name, raw_name, rows.count()))
-    return report
+    nothing = target.spark.createDataFrame([], "target_table string, columns array<string>, cells array<string>, etl_id long")
+    return reduce(DataFrame.unionByName, map(cells, names), nothing)
 
 
 def publish_active_rows(spark: SparkSession, base_dir: str, tables: tuple[str, ...] = ("bronze_perf",),
-                        target_root: str | None = None) -> DataFrame:
-    """Publish the listed raw tables of ``base_dir`` to a target store and return the last target's rows."""
-    source = TableStore(spark, fresh_dir(spark, "publish-source"))
-    for t in tables:
-        source.overwrite(t, load_table(spark, base_dir, t))
-    target = TableStore(spark, target_root or fresh_dir(spark, "publish-target"))
-    publish(source, target, list(tables))
-    return target.read(tables[-1].lower())
+                        target: CatalogTables | None = None) -> DataFrame:
+    """Publish the listed raw tables of ``base_dir`` and return the last target's rows."""
+    target = target or fresh_tables(spark, "published")
+    return target.read(publish({t: load_table(spark, base_dir, t) for t in tables}, target)[-1])
 
 
 def backfill_from_external(spark: SparkSession, base_dir: str, raw_table: str = "bronze_perf",
-                           external_table: str = "external_perf", root: str | None = None) -> DataFrame:
-    """Backfill a copy of ``raw_table`` from ``external_table`` in a store and return the result."""
-    store = TableStore(spark, root or fresh_dir(spark, "backfill"))
-    store.overwrite(raw_table, load_table(spark, base_dir, raw_table))
-    store.overwrite(external_table, load_table(spark, base_dir, external_table))
-    backfill(store, store, [(external_table, raw_table)])
-    return store.read(raw_table)
+                           external_table: str = "external_perf", raw: CatalogTables | None = None) -> DataFrame:
+    """Backfill ``raw_table`` from ``external_table`` and return it; it is created from ``base_dir`` if ``raw`` lacks it."""
+    raw = raw or fresh_tables(spark, "backfilled")
+    if not raw.exists(raw_table):
+        raw.overwrite(raw_table, load_table(spark, base_dir, raw_table))
+    backfill({raw_table: load_table(spark, base_dir, external_table)}, raw)
+    return raw.read(raw_table)

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from rawloom.functions.flags import deleted_expr, flag_column
 from rawloom.functions.text import unify_missing, render_text
-from rawloom.operators import loads
+from rawloom.operators import loads, revisions
 from rawloom.session import checkpoint_dir
-from rawloom.sources.tables import load_table
+from rawloom.sources.tables import CatalogTables, fresh_tables, load_table
 
 RAW = "bronze_perf"
 INCOMING = "incoming_perf"
 EXTERNAL = "external_perf"
 
+# Types of the external copy's business columns.
+TYPES = {"region": "string", "site_code": "string", "period": "date", "product_line": "string", "units": "bigint",
+         "net_revenue": "decimal(18,2)", "fee_rate": "double", "comment": "string"}
+
 
 def _incoming_batch(spark: SparkSession, base_dir: str, incoming: str) -> DataFrame:
     """All waiting batches of one run, united by name."""
@@ -36,9 +40,46 @@ def row_hash(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:
     return loads.with_row_hash(load_table(spark, base_dir, table))
 
 
-def retrofit_row_hash(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:
-    """Every row with missing content hashes filled, stored ones kept."""
-    return loads.retrofit_row_hash(load_table(spark, base_dir, table))
+def retrofit_row_hash(spark: SparkSession, base_dir: str, table: str = RAW,
+                      tables: CatalogTables | None = None) -> DataFrame:
+    """Save the table with missing content hashes filled, stored ones kept, and return it.
+
+    The result is the catalog table of the same name in ``tables`` (a new database by default).
+    """
+    rows = loads.retrofit_row_hash(load_table(spark, base_dir, table))
+    return (tables or fresh_tables(spark, "retrofit")).overwrite(table, rows)
+
+
+def repair_reload_duplicates(spark: SparkSession, base_dir: str, table: str = RAW,
+                             tables: CatalogTables | None = None) -> DataFrame:
+    """Save the table with each content active only in its latest load, and return it."""
+    rows = revisions.keep_latest_active(load_table(spark, base_dir, table))
+    return (tables or fresh_tables(spark, "repair")).overwrite(table, rows)
+
+
+def typed_active_rows(spark: SparkSession, base_dir: str, table: str = RAW,
+                      tables: CatalogTables | None = None) -> DataFrame:
+    """Active rows in the types of the external copy.
+
+    Rows with a value that doesn't convert are saved as ``<table>_quarantine`` in ``tables``, with
+    the names of the columns that failed.
+    """
+    active = loads.active_rows(load_table(spark, base_dir, table))
+    lower = active.toDF(*[c.lower() for c in active.columns])
+    typed = revisions.typed_rows(lower, TYPES)
+    bad = typed.filter(F.size("failed_columns") > 0).select(*lower.columns, "failed_columns")
+    (tables or fresh_tables(spark, "typed")).overwrite(f"{table}_quarantine", bad)
+    return typed.filter(F.size("failed_columns") == 0).select(
+        *[F.col(f"typed_{c}").alias(c) for c in TYPES], "file_id")
+
+
+def restated_site_revenue(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:
+    """Net revenue per site and month that a load changed or dropped against the load before."""
+    rows = load_table(spark, base_dir, table).filter(F.col("etl_id").isNotNull() & (F.col("etl_id") != -1))
+    site, period, revenue = (revisions.PARSERS[TYPES[c]](unify_missing(F.col(c))) for c in ("site_code", "period", "net_revenue"))
+    figures = (rows.select("etl_id", site.alias("site_code"), F.trunc(period, "month").alias("month"), revenue.alias("net_revenue"))
+               .dropna().groupBy("etl_id", "site_code", "month").agg(F.sum("net_revenue").alias("net_revenue")))
+    return revisions.restated_figures(figures, _numbered_loads(rows), ["site_code", "month"], "net_revenue")
 
 
 def append_by_name(spark: SparkSession, base_dir: str, table: str = RAW, incoming: str = INCOMING) -> DataFrame:
@@ -146,14 +187,18 @@ def approx_distinct_hashes_per_load(spark: SparkSession, base_dir: str, table: s
                  F.approx_count_distinct("row_hash", 0.01).cast("double").alias("distinct_hashes")))
 
 
+def _numbered_loads(rows: DataFrame) -> DataFrame:
+    """Every load id with its number ``no`` in load order and the id after it."""
+    order = Window.orderBy("etl_id")  # over load ids only
+    return rows.select("etl_id").distinct().select(
+        "etl_id", F.row_number().over(order).alias("no"), F.lead("etl_id").over(order).alias("next_etl_id"))
+
+
 def _contents_per_load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Rows ``n`` per load and content ``h``, with the load's number ``no`` and the load after it."""
     df = load_table(spark, base_dir, table).filter(F.col("etl_id").isNotNull() & (F.col("etl_id") != -1))
-    order = Window.orderBy("etl_id")  # over load ids only
-    numbered = df.select("etl_id").distinct().select(
-        "etl_id", F.row_number().over(order).alias("no"), F.lead("etl_id").over(order).alias("next_etl_id"))
     return (df.select("etl_id", loads.hash_of_business_values(df).alias("h"))
-            .groupBy("etl_id", "h").agg(F.count(F.lit(1)).alias("n")).join(numbered, "etl_id"))
+            .groupBy("etl_id", "h").agg(F.count(F.lit(1)).alias("n")).join(_numbered_loads(df), "etl_id"))
 
 
 def load_change_summary(spark: SparkSession, base_dir: str, table: str = RAW) -> DataFrame:

@@ -9,9 +9,10 @@ One run covers any number of pipelines at once. The flow:
 2. **Register** every input workbook of the pipelines that passed configuration in the
    file ledger (earlier rows of the same name become 'Deleted').
 3. **Stage** every loaded entry's rows once, as text aligned to its destination's
-   columns, to a staging table in the store (one decode of the workbooks, lineage cut).
-4. **Write** each destination once, with the union of its batches and the chosen
-   strategy: ``truncate``, ``soft_delete`` or ``hash`` (keyless change capture).
+   columns, in files split by destination (one decode of the workbooks, lineage cut).
+4. **Write** each destination, a table of Spark's catalog, once, with the union of its
+   batches and the chosen strategy: ``truncate``, ``soft_delete`` or ``hash`` (keyless
+   change capture). Rows that earlier loads expired are neither read nor written again.
 5. **Audit** one row per loaded sheet, **plan moves** of inputs to the archive or failure
    folder, and **finish** every registered file as 'Success' or 'Failed'.
 
@@ -36,7 +37,8 @@ from rawloom.functions.text import unify_missing
 from rawloom.operators import control as C
 from rawloom.operators import loads
 from rawloom.plans.landing import Landing, materialize
-from rawloom.sources.tables import TableStore
+from rawloom.session import fresh_dir
+from rawloom.sources.tables import CatalogTables
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +56,7 @@ REPORT_COLUMNS = ["pipeline_id", "pipeline_name", "entry_index", "source_path",
 LEDGER = "pipeline_file"
 AUDIT = "file_store_metadata"
 MOVES = "file_moves"
-STAGING = "_staged_batches"
+STEPS = ("write", "audit", "move", "finish")
 
 
 def run_key(runs: DataFrame) -> str:
@@ -70,8 +72,22 @@ class RunPlan:
     pipelines: DataFrame    # pipeline_id, pipeline_name, etl_id, state ('ready', 'failed', 'skipped')
 
 
-def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
-    """Validate the named pipelines end to end and report what an ingest would load."""
+def unknown_columns(landing: Landing, tables: CatalogTables) -> DataFrame:
+    """Entries with a column that their existing destination table lacks (names compared ignoring case)."""
+    names = (landing.column_names.filter(F.col("column_name").isNotNull())
+             .join(landing.routed.select("pipeline_id", "entry_index", F.lower("table_name").alias("table")),
+                   ["pipeline_id", "entry_index"])
+             .select("pipeline_id", "entry_index", "table", F.lower("column_name").alias("column"))
+             .filter(F.col("table").isNotNull()))
+    existing = [r[0] for r in names.select("table").distinct().collect() if tables.exists(r[0])]
+    known = landing.spark.createDataFrame([(t, c.lower()) for t in existing for c in tables.read(t).columns],
+                                          "table string, column string")
+    return (names.join(known.select("table").distinct(), "table", "left_semi").join(known, ["table", "column"], "left_anti")
+            .select("pipeline_id", "entry_index").distinct())
+
+
+def plan_run(landing: Landing, runs: DataFrame, tables: CatalogTables | None = None) -> RunPlan:
+    """Validate the named pipelines end to end and report what an ingest would load into ``tables``."""
     # One run per pipeline, its newest, so that every pipeline is reported once.
     newest = runs.groupBy("pipeline_name").agg(F.max("job_run_id").alias("job_run_id"))
     named = landing.pipelines.join(newest, "pipeline_name")
@@ -103,15 +119,18 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     empty = landing.empty_sheets.select("pipeline_id", "entry_index", F.col("reason").alias("_empty"))
     clash = (landing.column_names.filter(F.lower("column_name").isin(*loads.LINEAGE_COLUMNS))
              .select("pipeline_id", "entry_index").distinct().withColumn("_clash", F.lit("lineage_name_clash")))
+    unknown = (clash.select("pipeline_id", "entry_index").limit(0) if tables is None else unknown_columns(landing, tables))
+    unknown = unknown.withColumn("_unknown", F.lit("unknown_column"))
     e = (landing.routed.select("pipeline_id", "entry_index", "source_path", "table_name")
          .join(good, "pipeline_id")
          .join(sel, ["pipeline_id", "entry_index"], "left")
          .join(empty, ["pipeline_id", "entry_index"], "left")
          .join(clash, ["pipeline_id", "entry_index"], "left")
+         .join(unknown, ["pipeline_id", "entry_index"], "left")
          .join(headers.select("pipeline_id", "entry_index", "data_rows"), ["pipeline_id", "entry_index"], "left"))
     # A sheet column named like a lineage column would be overwritten by the stamp: reject it.
     own = (F.when(F.col("_sel") != "ok", F.col("_sel")).when(F.col("_empty").isNotNull(), F.col("_empty"))
-           .when(F.col("_clash").isNotNull(), F.col("_clash")))
+           .otherwise(F.coalesce("_clash", "_unknown")))
     e = e.withColumn("_own", own)
     bad = e.groupBy("pipeline_id").agg(F.max(F.col("_own").isNotNull()).alias("_pfail"))
     e = e.join(bad, "pipeline_id")
@@ -129,9 +148,9 @@ def plan_run(landing: Landing, runs: DataFrame) -> RunPlan:
     return RunPlan(report=report, ready=ready, pipelines=pipes.select("pipeline_id", "pipeline_name", "etl_id", "state"))
 
 
-def dry_run(landing: Landing, runs: DataFrame) -> DataFrame:
-    """What an ingest would do, writing nothing: 'ready' where it would load."""
-    return plan_run(landing, runs).report
+def dry_run(landing: Landing, runs: DataFrame, tables: CatalogTables | None = None) -> DataFrame:
+    """What an ingest (into ``tables``, if given) would do, writing nothing: 'ready' where it would load."""
+    return plan_run(landing, runs, tables).report
 
 
 def _column_layout(landing: Landing, ready: DataFrame) -> tuple[dict[str, list[str]], DataFrame]:
@@ -167,19 +186,19 @@ def _lineage_ids(ready: DataFrame, ledger: DataFrame) -> DataFrame:
     return ready.join(ids, "source_path", "left")
 
 
-def stage_batches(landing: Landing, ready: DataFrame, ledger: DataFrame, store: TableStore, key: str,
-                  null_text: str | None = None) -> tuple[dict[str, list[str]], DataFrame]:
-    """Write every ready entry's data rows once, as values aligned to its destination's columns."""
-    layout, positions = _column_layout(landing, ready)
-    if store.exists(STAGING) and store.tag(STAGING) == key:
-        return layout, store.read(STAGING)
+def stage_batches(landing: Landing, ready: DataFrame, ledger: DataFrame, positions: DataFrame,
+                  null_text: str | None = None) -> DataFrame:
+    """Write every ready entry's data rows once, aligned to its destination's columns, in a folder per destination."""
     _h, data = landing.header_and_data
     e = _lineage_ids(ready, ledger).join(positions, ["pipeline_id", "entry_index", "destination_table"])
     rows = data.join(e.select("pipeline_id", "entry_index", "destination_table", "etl_id", "file_id", "positions"),
                      ["pipeline_id", "entry_index"])
     vals = F.transform("positions", lambda p: F.when(p >= 0, unify_missing(F.get(F.col("cells"), p), null_text)))
-    staged = rows.select("destination_table", "etl_id", "file_id", vals.alias("vals"))
-    return layout, store.overwrite(STAGING, staged, tag=key)
+    staged = rows.select("etl_id", "file_id", vals.alias("vals"), "destination_table")
+    folder = fresh_dir(landing.spark, "staged")
+    # Few files per destination, yet several tasks for a large one.
+    staged.hint("rebalance", "destination_table").write.partitionBy("destination_table").parquet(folder)
+    return landing.spark.read.schema(staged.schema).parquet(folder)
 
 
 def _batch_for(staged: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -200,49 +219,24 @@ def next_state(strategy: str, target: DataFrame | None, batch: DataFrame) -> Dat
     return loads.hash_merge(target, batch, "changed")
 
 
-def check_destinations(store: TableStore, layout: dict[str, list[str]]) -> None:
-    """Raise before any write when a batch has columns its existing destination lacks.
-
-    Appends bind columns by name ignoring case; a missing target column would make the
-    write fail half-way through a run, so the run stops here instead.
-    """
-    problems = []
-    for table, columns in sorted(layout.items()):
-        if not store.exists(table):
-            continue
-        known = {c.lower() for c in store.read(table).columns}
-        unknown = [c for c in columns if c.lower() not in known]
-        if unknown:
-            problems.append(f"{table}: {unknown}")
-    if problems:
-        raise ValueError("batch columns unknown to their destination tables: " + "; ".join(problems))
-
-
-def write_destinations(store: TableStore, staged: DataFrame, layout: dict[str, list[str]], strategy: str, key: str,
+def write_destinations(tables: CatalogTables, staged: DataFrame, layout: dict[str, list[str]], strategy: str, key: str,
                        parallel: int = 8) -> None:
-    """Write every destination once, several at a time.
+    """Write every destination of ``layout`` once, several at a time.
 
     Destinations are independent tables, so their jobs are submitted concurrently from
-    driver threads and share the cluster; each write is skipped when this run already
-    wrote it before a stop.
+    driver threads and share the cluster.
     """
 
     def write(table: str) -> None:
-        if store.tag(table) == key:
-            return  # written by this run before a stop
-        target = store.read(table) if store.exists(table) else None
+        target = tables.current(table) if tables.exists(table) else None
         state = next_state(strategy, target, _batch_for(staged, table, layout[table]))
-        # History tables are split by the delete flag: reads of active rows skip all history.
-        parts = [loads.FLAG] if loads.FLAG in state.columns else None
-        store.overwrite(table, state, tag=key, partition_by=parts)
-
-    tables = sorted(layout)
-    if len(tables) <= 1 or parallel <= 1:
-        for t in tables:
-            write(t)
-        return
-    with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
-        for f in [pool.submit(write, t) for t in tables]:
+        if strategy == "truncate":
+            tables.overwrite(table, state, tag=key)
+        else:
+            tables.advance(table, state, tag=key)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for f in [pool.submit(write, t) for t in sorted(layout)]:
             f.result()
 
 
@@ -288,59 +282,69 @@ def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: s
     return failed
 
 
-def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str, as_of: Column | str | None = None,
-           null_text: str | None = None, landing_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: str, as_of: Column | str | None = None,
+           null_text: str | None = None, landing_root: str | None = None, raise_on_failure: bool = False,
+           last_step: str = "finish") -> DataFrame:
     """Run the ingest and return its report ('loaded', 'failed', 'skipped' per row).
 
     With ``landing_root`` (the folder the landing paths are relative to) the inputs are
     moved to their archive or failure folders after data and audit are written; a failed
     archive move fails the run (its files end 'Failed' and an error is raised). With
     ``raise_on_failure`` a run with failed pipelines also ends in an error, after data, audit
-    and ledger are complete, so that a scheduler sees it.
+    and ledger are complete, so that a scheduler sees it. ``last_step`` (one of ``STEPS``) ends
+    the run early; calling again with the same runs goes on from there.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
+    if last_step not in STEPS:
+        raise ValueError(f"last_step must be one of {STEPS}")
     spark = landing.spark
     key = run_key(runs)
     ts = _ts(as_of)
     with _step("plan"):
-        plan = plan_run(landing, runs)
-        report = plan.report.withColumn("status", F.when(F.col("status") == "ready", F.lit("loaded"))
-                                        .otherwise(F.col("status")))
-        report = store.overwrite("_report", report, tag=key) if store.tag("_report") != key else store.read("_report")
-
-    # Schema check against existing destinations, before any write.
-    with _step("check schemas"):
-        check_destinations(store, _column_layout(landing, plan.ready)[0])
+        plan = plan_run(landing, runs, tables)
+        if tables.tag("_report") != key:
+            status = F.when(F.col("status") == "ready", F.lit("loaded")).otherwise(F.col("status"))
+            tables.overwrite("_report", plan.report.withColumn("status", status), tag=key)
+        report = tables.read("_report")
+        # A rerun loads what the first attempt reported, even if an input was mended in between.
+        reported = report.filter(F.col("status") == "loaded").select("pipeline_id").distinct()
+        ready = (plan.ready.join(reported, "pipeline_id", "left_semi")
+                 .withColumn("destination_table", F.lower("destination_table")))
 
     # 2. register inputs of pipelines that passed configuration
-    if not store.exists(LEDGER):
-        store.overwrite(LEDGER, landing.ledger)
+    if not tables.exists(LEDGER):
+        tables.overwrite(LEDGER, landing.ledger)
     registered_pipes = plan.pipelines.filter(F.col("state") != "skipped").join(
         report.filter((F.col("entry_index").isNotNull()) | (F.col("status") == "loaded")).select("pipeline_id").distinct(),
         "pipeline_id", "left_semi")
     files = materialize(landing.source_files.join(registered_pipes.select("pipeline_id", "etl_id"), "pipeline_id"))
     with _step("register"):
-        if store.tag(LEDGER) != f"{key}-registered" and store.tag(LEDGER) != f"{key}-finished":
+        if tables.tag(LEDGER) not in (f"{key}-registered", f"{key}-finished"):
             arrivals = files.groupBy("path").agg(F.max("etl_id").alias("etl_id"))
-            ledger = C.register_files(store.read(LEDGER), arrivals, ts, None)
-            store.overwrite(LEDGER, ledger, tag=f"{key}-registered")
-        ledger = store.read(LEDGER)
+            tables.overwrite(LEDGER, C.register_files(tables.read(LEDGER), arrivals, ts, None), tag=f"{key}-registered")
+        ledger = tables.read(LEDGER)
 
-    # 3-4. stage once, then one write per destination
-    ready = plan.ready
-    with _step("stage"):
-        layout, staged = stage_batches(landing, ready, ledger, store, key, null_text)
-    with _step("write"):
-        write_destinations(store, staged, layout, strategy, key)
+    # 3-4. stage once, then one write per destination that this run has not written yet
+    layout, positions = _column_layout(landing, ready)
+    layout = {t: columns for t, columns in layout.items() if tables.tag(t) != key}
+    if layout:
+        with _step("stage"):
+            staged = stage_batches(landing, ready.filter(F.col("destination_table").isin(*layout)), ledger, positions, null_text)
+        with _step("write"):
+            write_destinations(tables, staged, layout, strategy, key)
+    if last_step == "write":
+        return report
 
     # 5. audit (a failure is only a warning), moves, finish the ledger
-    if store.tag(AUDIT) != key:
+    if tables.tag(AUDIT) != key:
         try:
-            audit = store.read(AUDIT) if store.exists(AUDIT) else landing.audit
-            store.overwrite(AUDIT, audit.unionByName(C.audit_rows(report, ts)), tag=key)
+            audit = tables.read(AUDIT) if tables.exists(AUDIT) else landing.audit
+            tables.overwrite(AUDIT, audit.unionByName(C.audit_rows(report, ts)), tag=key)
         except Exception as exc:  # the audit must never fail a load that already wrote data
             log.warning("audit append failed (run goes on): %s", exc)
+    if last_step == "audit":
+        return report
 
     outcome = report.groupBy("pipeline_id").agg(
         F.when(F.max(F.col("status") == "failed"), F.lit("Failed")).otherwise(F.lit("Success")).alias("outcome"))
@@ -351,35 +355,41 @@ def ingest(landing: Landing, runs: DataFrame, store: TableStore, strategy: str,
     # Pipelines may share an input: it moves once, as a failure if it failed for any of them.
     moves = (moves.groupBy("path").agg(F.min(F.struct("outcome", "pipeline_id", "destination")).alias("move"))
              .select("move.pipeline_id", "path", "move.destination", "move.outcome"))
-    if store.tag(MOVES) != key:
-        store.overwrite(MOVES, moves, tag=key)
+    if tables.tag(MOVES) != key:
+        tables.overwrite(MOVES, moves, tag=key)
     move_failures: list[tuple[int, str]] = []
     if landing_root is not None:
         with _step("move"):
-            move_failures = apply_moves(spark, store.read(MOVES), landing_root, key)
+            move_failures = apply_moves(spark, tables.read(MOVES), landing_root, key)
+    if last_step == "move":
+        return report
     if move_failures:
         failed_ids = spark.createDataFrame([(p,) for p, _ in move_failures], "pipeline_id long").distinct()
         outcome = outcome.join(failed_ids.withColumn("_mf", F.lit(True)), "pipeline_id", "left").select(
             "pipeline_id", F.when(F.col("_mf"), F.lit("Failed")).otherwise(F.col("outcome")).alias("outcome"))
 
-    if store.tag(LEDGER) != f"{key}-finished":
+    if tables.tag(LEDGER) != f"{key}-finished":
         # The newest row of each path is the one that this run registered.
         new_ids = ledger.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
         per_file = (files.join(outcome, "pipeline_id").groupBy(F.col("path").alias("file_path"))
                     .agg(F.when(F.max(F.col("outcome") == "Failed"), F.lit("Failed")).otherwise(F.lit("Success"))
                          .alias("outcome")))
         outs = new_ids.join(per_file, "file_path").select("file_id", "outcome")
-        store.overwrite(LEDGER, C.set_file_status(ledger, outs), tag=f"{key}-finished")
+        tables.overwrite(LEDGER, C.set_file_status(ledger, outs), tag=f"{key}-finished")
     if move_failures:
         raise RuntimeError(f"archive moves failed after the data was written: {move_failures}")
-    report = store.read("_report")
     if raise_on_failure:
-        failed = report.filter(F.col("status") == "failed").select("pipeline_name").distinct()
-        if count := failed.count():
-            raise RuntimeError(f"{count} pipelines failed, among them {[r[0] for r in failed.limit(10).collect()]}")
+        raise_for_failures(report)
     return report
 
 
+def raise_for_failures(report: DataFrame) -> None:
+    """End in an error if the report of an ingest holds failed pipelines."""
+    failed = report.filter(F.col("status") == "failed").select("pipeline_name").distinct()
+    if count := failed.count():
+        raise RuntimeError(f"{count} pipelines failed, among them {[r[0] for r in failed.limit(10).collect()]}")
+
+
 def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """The audit rows an ingest of ``runs`` would append, computed without writing."""
     report = dry_run(landing, runs).withColumn(
@@ -387,10 +397,10 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
     return C.audit_rows(report, _ts(as_of))
 
 
-def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, store_root: str,
+def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, tables: CatalogTables,
                as_of: Column | str | None = None, null_text: str | None = None,
-               landing_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
-    """Ingest ``runs`` into the store at ``store_root``.
+               landing_root: str | None = None, raise_on_failure: bool = False, last_step: str = "finish") -> DataFrame:
+    """Ingest ``runs`` into ``tables``.
 
     Control tables come from ``base_dir``. The landing area is the ``workbook_files``
     table there, or, with ``landing_root``, the workbook files under that folder (read
@@ -402,4 +412,4 @@ def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: st
 
         files = read_landing(spark, landing_root)
     landing = Landing(spark, base_dir, files=files).for_pipelines(runs)
-    return ingest(landing, runs, TableStore(spark, store_root), strategy, as_of, null_text, landing_root, raise_on_failure)
+    return ingest(landing, runs, tables, strategy, as_of, null_text, landing_root, raise_on_failure, last_step)

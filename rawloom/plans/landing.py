@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rawloom.operators import control as C
 from rawloom.operators import sheets as S
+from rawloom.operators.revisions import load_lineage
 from rawloom.session import checkpoint_dir
 from rawloom.sources import workbooks as W
 from rawloom.sources.tables import load_table
@@ -35,11 +36,13 @@ class Landing:
     """The derived frames of one set of control tables and one landing area."""
 
     def __init__(self, spark: SparkSession, base_dir: str, skip_marker: str = C.DEFAULT_SKIP_MARKER,
-                 files: DataFrame | None = None):
+                 files: DataFrame | None = None, apply_footer: bool = False):
+        """``apply_footer`` leaves out the footer rows that a mapping entry excludes; else they load as data."""
         self.spark = spark
         self.base_dir = base_dir
         self.skip_marker = skip_marker
         self._files = files
+        self.apply_footer = apply_footer
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.base_dir, name)
@@ -53,7 +56,7 @@ class Landing:
         ids = self.pipelines.join(pipeline_names.select("pipeline_name").distinct(), "pipeline_name", "left_semi")
         paths = self.source_files.join(ids.select("pipeline_id"), "pipeline_id", "left_semi").select("path").distinct()
         files = self.table("workbook_files") if self._files is None else self._files
-        return Landing(self.spark, self.base_dir, self.skip_marker, files.join(paths, "path", "left_semi"))
+        return Landing(self.spark, self.base_dir, self.skip_marker, files.join(paths, "path", "left_semi"), self.apply_footer)
 
     # -- control
     @cached_property
@@ -168,7 +171,8 @@ class Landing:
 
     @cached_property
     def header_and_data(self) -> tuple[DataFrame, DataFrame]:
-        h, d = S.split_header(materialize(S.sheet_rows(self.chosen, self.grid)))
+        rows = S.sheet_rows(self.chosen, self.grid)
+        h, d = S.split_header(materialize(S.without_footer(rows, self.chosen) if self.apply_footer else rows))
         return materialize(h), d
 
     @cached_property
@@ -274,6 +278,12 @@ def monthly_load_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.monthly_load_volume(load_table(spark, base_dir, "file_store_metadata"))
 
 
+def destination_row_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per destination table and load: its rows by state, its ledger files and its audited sheets."""
+    rows, ledger, audit = (load_table(spark, base_dir, t) for t in ("raw_table_rows", "pipeline_file", "file_store_metadata"))
+    return load_lineage(rows, ledger.select("file_id", "file_name", "file_status", "created_date"), audit)
+
+
 def orphan_file_ids(spark: SparkSession, base_dir: str,
                     tables: tuple[str, ...] = ("bronze_perf", "incoming_perf", "external_perf")) -> DataFrame:
     """File ids on data rows that the ledger does not know."""
@@ -388,6 +398,12 @@ def normalize_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return Landing(spark, base_dir).column_names
 
 
+def clean_sheet_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every selected sheet as clean records under its final column names, without excluded footer rows."""
+    landing = Landing(spark, base_dir, apply_footer=True)
+    return S.clean_records(landing.header_and_data[1], landing.column_names)
+
+
 def header_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalised column name, the entries using it and its raw spellings."""
     return S.header_drift_report(Landing(spark, base_dir).column_names)

@@ -1,23 +1,24 @@
-"""Reading input tables and a small Parquet table store for job outputs.
+"""Reading input tables, and saving results as tables of Spark's catalog.
 
-``TableStore`` keeps each table in its own folder and every new state in a fresh
-version subfolder; a one-line pointer file names the current version and is replaced
-only after the new version is fully written. A stopped job therefore leaves the previous
-state readable, re-running it is safe, and no folder is ever rewritten while a plan that
-reads it is running. Old versions are kept as history; nothing is deleted.
+``CatalogTables`` saves the tables of one database. Every new state is written to a folder of
+its own first; then one change in the catalog points the table to it. A job that stops while
+it writes leaves the table as it was, and running plans go on reading the old files.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-_POINTER = "_CURRENT"
-_SAFE = re.compile(r"[^A-Za-z0-9_.\-]")
+from rawloom.functions.flags import FLAG_NAME
+from rawloom.session import work_dir
+
+# Partition column of history tables: the load that expired a row, or CURRENT.
+EXPIRED_IN = "expired_in"
+CURRENT = "current"
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,134 +26,122 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
+def _identifier(name: str) -> str:
+    return re.sub(r"[^a-z0-9_]", "_", name.lower().replace(".", "__"))
 
 
-class TableStore:
-    """Versioned Parquet tables under one root folder, addressed by (qualified) name."""
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def folder(self, name: str) -> str:
-        return f"{self.root}/{_SAFE.sub('_', name)}"
+class CatalogTables:
+    """Tables of one catalog database, addressed by any qualified name (``catalog.schema.table``).
 
-    def _read_pointer_lines(self, name: str) -> list[str] | None:
-        fs, p, jvm = _fs(self.spark, f"{self.folder(name)}/{_POINTER}")
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line.strip())
-                line = reader.readLine()
-            return lines
-        finally:
-            stream.close()
-
-    def _read_pointer(self, name: str) -> str | None:
-        lines = self._read_pointer_lines(name)
-        return lines[0] if lines else None
-
-    def _layout(self, name: str) -> dict:
-        """Column order and partition columns recorded with the current version."""
-        lines = self._read_pointer_lines(name) or []
-        return json.loads(lines[1]) if len(lines) > 1 and lines[1] else {}
-
-    def _write_pointer(self, name: str, version: str, layout: dict | None = None) -> None:
-        folder = self.folder(name)
-        fs, tmp, jvm = _fs(self.spark, f"{folder}/{_POINTER}.{version}.tmp")
-        out = fs.create(tmp, True)
-        text = version + ("\n" + json.dumps(layout) if layout else "")
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_POINTER}")
-        if fs.exists(dst):
-            fs.delete(dst, False)  # the pointer file is ours; the data versions stay
-        fs.rename(tmp, dst)
+    Names are case-insensitive; ``full_name`` tells the name that ``spark.table`` takes. Files go
+    below ``root``, by default a folder in the session's shared work folder.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, root: str | None = None):
+        self.spark = spark
+        self.database = _identifier(database)
+        self.root = (root or f"{work_dir(spark)}/{self.database}").rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.root)}")
+
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{_identifier(name)}"
 
     def exists(self, name: str) -> bool:
-        return self._read_pointer(name) is not None
+        return self.spark.catalog.tableExists(self.full_name(name))
 
     def read(self, name: str) -> DataFrame:
-        v = self._read_pointer(name)
-        if v is None:
-            raise KeyError(f"table {name!r} does not exist in {self.root}")
-        layout = self._layout(name)
-        reader = self.spark.read
-        if layout.get("schema"):
-            # Partition values are stored as folder names; the recorded schema gives them their types back.
-            reader = reader.schema(T.StructType.fromJson(json.loads(layout["schema"])))
-        df = reader.parquet(f"{self.folder(name)}/{v}")
-        columns = layout.get("columns")
-        return df.select(*[f"`{c}`" for c in columns]) if columns else df
-
-    def _next_version(self, name: str, tag: str | None) -> str:
-        v = self._read_pointer(name)
-        n = int(v.split("_")[1]) + 1 if v else 1
-        # A unique part keeps a rerun from colliding with the folder of a stopped write.
-        return f"v_{n:06d}_{uuid.uuid4().hex[:8]}" + (f"_{_SAFE.sub('-', tag)}" if tag else "")
+        """The table's rows, without the column that says which load expired them."""
+        return self.spark.table(self.full_name(name)).drop(EXPIRED_IN)
 
-    def tag(self, name: str) -> str | None:
-        """The tag the current version was written with (e.g. the run that wrote it)."""
-        v = self._read_pointer(name)
-        if v is None or v.count("_") < 3:
-            return None
-        return v.split("_", 3)[3]
+    def _properties(self, name: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect()
+        return {r["key"]: r["value"] for r in rows}
 
-    def overwrite(self, name: str, df: DataFrame, tag: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-        """Save ``df`` as the table's new state (schema included) and return it re-read.
+    def _location(self, name: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}").collect()
+        return next(r["data_type"] for r in reversed(rows) if r["col_name"] == "Location")
 
-        The new state lands in a fresh version folder; only a complete write moves the
-        pointer, so the state and its ``tag`` change together or not at all. With
-        ``partition_by`` (e.g. the delete flag of a history table) the files are split by
-        those columns, so reads filtering on them skip the other partitions; the column
-        order is recorded and restored on read.
-        """
-        version = self._next_version(name, tag)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.folder(name)}/{version}")
-        layout = ({"columns": df.columns, "partition_by": list(partition_by), "schema": df.schema.json()}
-                  if partition_by else None)
-        self._write_pointer(name, version, layout)
+    def is_history(self, name: str) -> bool:
+        """Whether the table keeps expired rows apart from its current state."""
+        return self.exists(name) and EXPIRED_IN in self.spark.table(self.full_name(name)).columns
+
+    def tag(self, name: str) -> str | None:
+        """The tag of the table's last state (e.g. the run that wrote it)."""
+        if not self.exists(name):
+            return None
+        if self.is_history(name):
+            return self._properties(name).get("rawloom.tag")
+        folder = self._location(name).rstrip("/").rsplit("/", 1)[-1]
+        return folder.split("~")[1] or None
+
+    def _new_folder(self, name: str, tag: str | None) -> str:
+        return f"{self.root}/{_identifier(name)}/{uuid.uuid4().hex[:12]}~{tag or ''}"
+
+    def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Save ``df`` as the table's new state, schema included, and return it re-read."""
+        table, folder = self.full_name(name), self._new_folder(name, tag)
+        df.write.parquet(folder)
+        if self.exists(name) and not self.is_history(name) and self.read(name).dtypes == df.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to the current version (creating the table if absent)."""
-        v = self._read_pointer(name)
-        if v is None:
+        """Add rows to the table, columns bound by name, creating it if absent."""
+        if not self.exists(name):
             return self.overwrite(name, df)
-        current = self.read(name)
-        writer = df.select(*[f"`{c}`" for c in current.columns]).write.mode("append")
-        parts = self._layout(name).get("partition_by")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(f"{self.folder(name)}/{v}")
+        columns = self.spark.table(self.full_name(name)).columns
+        rows = df.withColumn(EXPIRED_IN, F.lit(CURRENT)) if EXPIRED_IN in columns else df
+        rows.select(*[f"`{c}`" for c in columns]).write.insertInto(self.full_name(name))
         return self.read(name)
 
+    def current(self, name: str) -> DataFrame:
+        """The rows that a next state depends on: of a history table, only the current ones are read."""
+        rows = self.spark.table(self.full_name(name))
+        return rows.filter(F.col(EXPIRED_IN) == CURRENT).drop(EXPIRED_IN) if EXPIRED_IN in rows.columns else rows
 
-def create_if_absent(store: TableStore, name: str, df: DataFrame) -> bool:
-    """Create ``name`` with ``df``'s schema and rows if the store lacks it; True when created."""
-    if store.exists(name):
-        return False
-    store.overwrite(name, df)
-    return True
+    def advance(self, name: str, state: DataFrame, tag: str) -> DataFrame:
+        """Replace the ``current`` rows of a history table by ``state``, which marks some of them deleted.
 
+        Rows that earlier loads expired are neither read nor written. The deleted rows of ``state``
+        become the partition of ``tag``, then the others become the current state. A stop between
+        these two catalog changes is mended by running the same load again.
+        """
+        table, folder = self.full_name(name), self._new_folder(name, tag)
+        expired_in = F.when(F.col(FLAG_NAME), F.lit(tag)).otherwise(F.lit(CURRENT))
+        state.withColumn(EXPIRED_IN, expired_in).write.partitionBy(EXPIRED_IN).parquet(folder)
+        if not self.is_history(name):
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({fields}, {EXPIRED_IN} STRING) USING parquet "
+                           f"PARTITIONED BY ({EXPIRED_IN}) LOCATION {_literal(folder)}")
+        for value in (tag, CURRENT):
+            part = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{EXPIRED_IN}={value}")
+            part.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(part)  # it may have no rows
+            spec, location = f"PARTITION ({EXPIRED_IN}={_literal(value)})", _literal(part.toString())
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {location}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('rawloom.tag'={_literal(tag)})")
+        return self.read(name)
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table of a Spark catalog by (qualified) name, types kept."""
-    return spark.table(name)
+
+def fresh_tables(spark: SparkSession, label: str) -> CatalogTables:
+    """A new, empty database for one run's tables."""
+    return CatalogTables(spark, f"{label}_{uuid.uuid4().hex[:12]}")
+
+
+def create_if_absent(tables: CatalogTables, name: str, df: DataFrame) -> bool:
+    """Create ``name`` with ``df``'s schema and rows if it does not exist; True when created."""
+    if tables.exists(name):
+        return False
+    tables.overwrite(name, df)
+    return True
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

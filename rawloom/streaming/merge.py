@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rawloom.operators import loads
-from rawloom.session import fresh_dir
-from rawloom.sources.tables import TableStore, load_table
+from rawloom.sources.tables import CatalogTables
 
 
 def journal_name(table: str) -> str:
     return f"{table}__applied_loads"
 
 
-def applied_loads(store: TableStore, table: str) -> set:
+def applied_loads(store: CatalogTables, table: str) -> set:
     j = journal_name(table)
     if not store.exists(j):
         return set()
     return {r[0] for r in store.read(j).collect()}
 
 
-def apply_batch(store: TableStore, table: str, batch: DataFrame) -> list:
+def apply_batch(store: CatalogTables, table: str, batch: DataFrame) -> list:
     """Merge each not-yet-applied load id of ``batch`` into ``table``, ascending; returns the ids applied."""
     spark = batch.sparkSession
     ids = [r[0] for r in batch.select("etl_id").distinct().orderBy(F.col("etl_id").asc_nulls_first()).collect()]
@@ -42,19 +41,20 @@ def apply_batch(store: TableStore, table: str, batch: DataFrame) -> list:
         tag = f"etl-{e}"
         if store.tag(table) != tag:
             rows = batch.filter(F.col("etl_id").isNull() if e is None else F.col("etl_id") == F.lit(e))
-            store.overwrite(table, loads.hash_merge(store.read(table), rows, "changed"), tag=tag,
-                            partition_by=[loads.FLAG])
+            store.advance(table, loads.hash_merge(store.current(table), rows, "changed"), tag=tag)
         store.append(journal_name(table), spark.createDataFrame([(e,)], "etl_id long"))
         applied.append(e)
     return applied
 
 
-def start_incoming_merge(spark: SparkSession, folder: str, store: TableStore, table: str, checkpoint: str,
-                         pattern: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
-    """Stream the Parquet batch files of ``folder`` matching ``pattern`` into ``table`` of ``store``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFileAge", "3650000d").parquet(folder))
+def start_incoming_merge(spark: SparkSession, batches: str, store: CatalogTables, table: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Stream the Parquet files in the folder ``batches`` into ``table`` of ``store``.
+
+    All files of a load must arrive together, as each load is a full snapshot.
+    """
+    stream = (spark.readStream.schema(spark.read.parquet(batches).schema).option("maxFileAge", "3650000d")
+              .parquet(batches))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -66,15 +66,3 @@ def start_incoming_merge(spark: SparkSession, folder: str, store: TableStore, ta
     w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
-
-
-def stream_incoming_merge(spark: SparkSession, base_dir: str, table: str = "bronze_perf",
-                          incoming: str = "incoming_perf", root: str | None = None) -> DataFrame:
-    """Copy ``table`` into a store, stream ``incoming`` batches into it, return the final state."""
-    root = root or fresh_dir(spark, "stream-merge")
-    store = TableStore(spark, root)
-    if not store.exists(table):
-        store.overwrite(table, load_table(spark, base_dir, table))
-    q = start_incoming_merge(spark, base_dir, store, table, f"{root}/_checkpoint", pattern=f"{incoming}.parquet")
-    q.awaitTermination()
-    return store.read(table)

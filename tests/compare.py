@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["pipeline", "pipeline_parameter", "pipeline_history", "pipeline_file", "file_store_metadata",
-          "workbook_files", "bronze_perf", "incoming_perf", "external_perf"]
+          "workbook_files", "bronze_perf", "incoming_perf", "external_perf", "raw_table_rows"]
 
 
 def canon(v):

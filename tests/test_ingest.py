@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 
 import pytest
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rawloom.plans import ingest
 from rawloom.plans.landing import Landing
-from rawloom.session import work_dir
-from rawloom.sources.tables import TableStore
+from rawloom.sources.tables import fresh_tables
 
 AS_OF = "2024-03-15 12:00:00"
 
@@ -34,8 +32,7 @@ def test_ingest_agrees_with_dry_run_and_restarts_cleanly(spark, sf001, strategy)
     runs = _runs(spark, sf001)
     landing = Landing(spark, sf001)
     planned = ingest.dry_run(landing, runs)
-    root = f"{work_dir(spark)}/ingest-test-{uuid.uuid4().hex[:8]}"
-    store = TableStore(spark, root)
+    store = fresh_tables(spark, "ingest_test")
     report = ingest.ingest(landing, runs, store, strategy, AS_OF)
 
     # law: same rows as the dry run except the status word
@@ -102,14 +99,13 @@ def test_ingest_from_a_landing_folder_moves_inputs(spark):
     spark.createDataFrame([], "pipeline_name string, file_name string, sheet_name string, destination_table string, "
                               "load_year int, load_month int").write.parquet(f"{tables}/file_store_metadata.parquet")
     runs = spark.createDataFrame([("p1", "run-1")], "pipeline_name string, job_run_id string")
-    store_root = f"{base}/store"
+    store = fresh_tables(spark, "landing_folder")
 
-    report = ingest.run_ingest(spark, tables, runs, "soft_delete", store_root, AS_OF, landing_root=root).collect()
+    report = ingest.run_ingest(spark, tables, runs, "soft_delete", store, AS_OF, landing_root=root).collect()
     assert [(r.status, r.sheet_name, r.destination_table, r.rows_loaded) for r in report] == [
         ("loaded", "Data 2024", "cat.s.Fact", 4)]
     assert os.path.exists(f"{root}/archive/p1/it's book.xlsx")
     assert not os.path.exists(f"{root}/in/p1/it's book.xlsx")
-    store = TableStore(spark, store_root)
     fact = store.read("cat.s.Fact")
     assert fact.columns == ["Region", "Net_Revenue", "Unnamed_2", "When", "Unnamed_4", "etl_id", "file_id",
                             "is_deleted"]
@@ -118,33 +114,21 @@ def test_ingest_from_a_landing_folder_moves_inputs(spark):
     assert ledger["/in/p1/it's book.xlsx"] == ("Success", 5)
     assert store.read(ingest.AUDIT).count() == 1
 
-    again = ingest.run_ingest(spark, tables, runs, "soft_delete", store_root, AS_OF, landing_root=root).collect()
+    again = ingest.run_ingest(spark, tables, runs, "soft_delete", store, AS_OF, landing_root=root).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in report]
     assert store.read("cat.s.Fact").count() == 4
 
 
-def test_restart_after_a_stop_ends_as_one_clean_run(spark, sf001, monkeypatch):
+def test_restart_after_every_stop_ends_as_one_clean_run(spark, sf001):
     runs = _runs(spark, sf001)
-    clean = TableStore(spark, f"{work_dir(spark)}/ingest-clean-{uuid.uuid4().hex[:8]}")
+    clean, stopped = fresh_tables(spark, "clean"), fresh_tables(spark, "stopped")
     ingest.ingest(Landing(spark, sf001), runs, clean, "soft_delete", AS_OF)
-
-    stopped = TableStore(spark, f"{work_dir(spark)}/ingest-stop-{uuid.uuid4().hex[:8]}")
-    real = TableStore.overwrite
-
-    def stop_at_moves(self, name, df, tag=None, **kwargs):
-        if name == ingest.MOVES:
-            raise RuntimeError("stopped")  # made up for the test: the job dies before moving files
-        return real(self, name, df, tag, **kwargs)
-
-    monkeypatch.setattr(TableStore, "overwrite", stop_at_moves)
-    with pytest.raises(RuntimeError, match="stopped"):
-        ingest.ingest(Landing(spark, sf001), runs, stopped, "soft_delete", AS_OF)
-    monkeypatch.setattr(TableStore, "overwrite", real)
-    ledger_mid = stopped.read(ingest.LEDGER)
-    assert ledger_mid.filter(F.col("file_status") == "Active").filter(
-        F.col("created_date") == F.to_timestamp(F.lit(AS_OF))).count() > 0
-
-    ingest.ingest(Landing(spark, sf001), runs, stopped, "soft_delete", AS_OF)
+    landing = Landing(spark, sf001)
+    for step in ("write", "audit", "move"):
+        ingest.ingest(landing, runs, stopped, "soft_delete", AS_OF, last_step=step)
+        assert stopped.read(ingest.LEDGER).filter(
+            (F.col("file_status") == "Active") & (F.col("created_date") == F.to_timestamp(F.lit(AS_OF)))).count() > 0
+    ingest.ingest(landing, runs, stopped, "soft_delete", AS_OF)
     loaded = {r.destination_table for r in clean.read("_report").filter(F.col("status") == "loaded").collect()}
     for t in [ingest.LEDGER, ingest.AUDIT, ingest.MOVES, *loaded]:
         assert _rows(stopped.read(t)) == _rows(clean.read(t)), t
@@ -174,12 +158,28 @@ def test_sheet_column_named_like_lineage_fails_its_pipeline(spark):
     assert [(r.status, r.reason) for r in report] == [("failed", "lineage_name_clash")]
 
 
-def test_unknown_batch_columns_stop_the_run_before_writes(spark):
-    store = TableStore(spark, f"{work_dir(spark)}/check-{uuid.uuid4().hex[:8]}")
-    store.overwrite("c.s.T", spark.createDataFrame([("x", 1)], "Site string, etl_id long"))
-    ingest.check_destinations(store, {"c.s.T": ["site"], "c.s.New": ["anything"]})
-    with pytest.raises(ValueError, match="Extra"):
-        ingest.check_destinations(store, {"c.s.T": ["Site", "Extra"]})
+def test_unknown_column_fails_only_its_own_pipeline(spark, tmp_path):
+    import datetime as dt
+
+    from tests.xlsx_samples import sample_workbook
+
+    tables = str(tmp_path)
+    book = (dt.datetime(2024, 3, 1), 1, sample_workbook())
+    spark.createDataFrame([("/in/a.xlsx", *book), ("/in/b.xlsx", *book)],
+                          "path string, modification_time timestamp_ntz, length long, content binary") \
+        .write.parquet(f"{tables}/workbook_files.parquet")
+    spark.createDataFrame([(1, "a"), (2, "b")], "pipeline_id long, pipeline_name string").write.parquet(f"{tables}/pipeline.parquet")
+    settings = [(i, k, v) for i, n in ((1, "a"), (2, "b")) for k, v in {
+        "workbook_path": f"/in/{n}.xlsx", "db_catalog": "c.s", "archive_folder": "/a", "failure_folder": "/f",
+        "sheet_mapping": f'[{{"destination_table": "{n}", "sheet_name": "data"}}]'}.items()]
+    spark.createDataFrame(settings, "pipeline_id long, variable_name string, variable_value string") \
+        .write.parquet(f"{tables}/pipeline_parameter.parquet")
+    spark.createDataFrame([("r1", 5)], "job_run_id string, etl_id long").write.parquet(f"{tables}/pipeline_history.parquet")
+    runs = spark.createDataFrame([("a", "r1"), ("b", "r1")], "pipeline_name string, job_run_id string")
+    store = fresh_tables(spark, "unknown_column")
+    store.overwrite("c.s.a", spark.createDataFrame([("x", 1)], "region string, etl_id long"))
+    report = ingest.dry_run(Landing(spark, tables), runs, store).collect()
+    assert {(r.pipeline_name, r.status, r.reason) for r in report} == {("a", "failed", "unknown_column"), ("b", "ready", None)}
 
 
 def test_inputs_are_told_by_content_not_by_name(spark, tmp_path):

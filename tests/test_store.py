@@ -1,40 +1,44 @@
-"""The versioned table store: atomic versions, tags, appends and flag partitioning."""
+"""Saving results as catalog tables: new states, tags, appends, and history that is left alone."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import functions as F
 
-from rawloom.session import work_dir
-from rawloom.sources.tables import TableStore, create_if_absent
+from rawloom.sources.tables import create_if_absent, fresh_tables
 
 
-def _store(spark):
-    return TableStore(spark, f"{work_dir(spark)}/store-test-{uuid.uuid4().hex[:8]}")
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_versions_tags_and_appends(spark):
-    store = _store(spark)
+def test_states_tags_and_appends(spark):
+    tables = fresh_tables(spark, "states")
     df = spark.createDataFrame([("a", 1)], "x string, etl_id long")
-    assert create_if_absent(store, "db.t", df)
-    assert not create_if_absent(store, "db.t", df)
-    assert store.tag("db.t") is None
-    store.overwrite("db.t", store.read("db.t").union(df), tag="run-1")
-    assert store.tag("db.t") == "run-1"
-    store.append("db.t", spark.createDataFrame([(3, "c")], "etl_id long, x string"))
-    assert sorted(tuple(r) for r in store.read("db.t").collect()) == [("a", 1), ("a", 1), ("c", 3)]
-
-
-def test_flag_partitioning_keeps_order_nulls_and_prunes(spark):
-    store = _store(spark)
-    rows = [("a", 1, False, "h1"), ("b", 1, True, "h2"), ("c", None, None, "h3")]
-    df = spark.createDataFrame(rows, "x string, etl_id long, is_deleted boolean, row_hash string")
-    out = store.overwrite("t", df, partition_by=["is_deleted"])
-    assert out.columns == df.columns
-    assert sorted((tuple(r) for r in out.collect()), key=str) == sorted(rows, key=str)
-    store.append("t", spark.createDataFrame([("d", 2, False, "h4")], df.schema))
-    active = store.read("t").filter(~F.col("is_deleted"))
-    assert sorted(r.x for r in active.collect()) == ["a", "d"]
-    plan = active._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(is_deleted" in plan
+    assert create_if_absent(tables, "db.T", df)
+    assert not create_if_absent(tables, "DB.t", df)
+    assert tables.tag("db.T") is None
+    before = tables.read("db.T")
+    tables.overwrite("db.T", before.union(df), tag="run-1")
+    assert tables.tag("db.T") == "run-1"
+    assert before.count() == 1  # a running plan goes on reading the old state
+    tables.append("db.T", spark.createDataFrame([(3, "c")], "etl_id long, x string"))
+    assert _rows(spark.table(tables.full_name("db.T"))) == [("a", 1), ("a", 1), ("c", 3)]
+    tables.overwrite("db.T", spark.createDataFrame([(1.5,)], "other double"))
+    assert _rows(tables.read("db.T")) == [(1.5,)]
+
+
+def test_a_load_neither_reads_nor_writes_expired_rows(spark):
+    tables = fresh_tables(spark, "history")
+    schema = "x string, is_deleted boolean, row_hash string"
+    tables.advance("t", spark.createDataFrame([("a", False, "h1"), ("b", True, "h2"), ("c", None, "h3")], schema), "load-1")
+    current = tables.current("t")
+    assert "PartitionFilters: [isnotnull(expired_in" in current._jdf.queryExecution().executedPlan().toString()
+    old_files = {r[0] for r in tables.read("t").filter("is_deleted").select(F.input_file_name()).collect()}
+    state = current.filter("x = 'a'").withColumn("is_deleted", F.lit(True)).unionByName(
+        spark.createDataFrame([("d", False, "h4")], schema))
+    out = tables.advance("t", state, "load-2")
+    assert out.columns == ["x", "is_deleted", "row_hash"]
+    assert [r.x for r in tables.current("t").collect()] == ["d"]
+    assert {(r.x, r.is_deleted) for r in out.collect()} >= {("a", True), ("b", True), ("d", False)}
+    assert old_files <= {r[0] for r in out.select(F.input_file_name()).collect()}
+    assert tables.tag("t") == "load-2"

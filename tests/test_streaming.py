@@ -6,8 +6,11 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rawloom.plans import history
 from rawloom.sources import workbooks as W
+from rawloom.sources.tables import fresh_tables, load_table
 from rawloom.streaming import landing, merge
 from tests.xlsx_samples import sample_workbook
 
@@ -47,7 +50,12 @@ def test_landing_scan_stream_restarts_without_loss_or_repeats(spark):
     assert sum(first.values()) < sum(got.values())
 
 
-def test_stream_merge_equals_replay(spark, odd):
-    streamed = merge.stream_incoming_merge(spark, odd)
+def test_stream_merge_of_one_load_after_another_equals_replay(spark, odd, tmp_path):
+    tables = fresh_tables(spark, "stream_merge")
+    tables.overwrite("bronze_perf", load_table(spark, odd, "bronze_perf"))
+    incoming = load_table(spark, odd, "incoming_perf")
+    for load in [r[0] for r in incoming.select("etl_id").distinct().orderBy("etl_id").collect()]:
+        incoming.filter(F.col("etl_id").eqNullSafe(F.lit(load))).write.mode("append").parquet(f"{tmp_path}/batches")
+        merge.start_incoming_merge(spark, f"{tmp_path}/batches", tables, "bronze_perf", f"{tmp_path}/state").awaitTermination()
     replayed = history.replay_incoming_batches(spark, odd)
-    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in replayed.collect())
+    assert Counter(tuple(r) for r in tables.read("bronze_perf").collect()) == Counter(tuple(r) for r in replayed.collect())
