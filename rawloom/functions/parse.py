@@ -6,6 +6,8 @@ ignored; any other stray character makes it unreadable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,18 +22,38 @@ def parse_date(text: Column) -> Column:
     return F.when(~day.startswith("0000"), day.try_cast("date"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _exact_text(text: Column, precision: int, scale: int) -> Column:
+    """Any number as its significant digits and a power of ten, if these fit the decimal type."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, i).alias(name) for i, name in
+                                       enumerate(("sign", "whole", "fraction", "exponent"), 1))
+
+    def trimmed(p: Column) -> Column:
+        padded = F.regexp_replace(F.concat(p["whole"], p["fraction"]), "^0+", "")
+        digits = F.regexp_replace(padded, "0+$", "")
+        exponent = F.when(p["exponent"] == "", F.lit(0)).otherwise(p["exponent"].try_cast("int")).cast("long")
+        power = exponent - F.length(p["fraction"]) + F.length(padded) - F.length(digits)
+        return F.struct(p["sign"].alias("sign"), digits.alias("digits"), power.alias("power"))
+
+    def fitting(n: Column) -> Column:
+        fits = (n["power"] >= -scale) & (F.length(n["digits"]) + n["power"] <= precision - scale)
+        return F.when(n["digits"] == "", F.lit("0")).when(
+            fits, F.concat(n["sign"], n["digits"], F.lit("E"), n["power"].cast("string")))
+
+    parts = F.struct(sign, whole, fraction, exponent)
+    return F.when(text.rlike(_NUMBER), _with(_with(parts, trimmed), fitting))
+
+
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     """A number that fits ``decimal(precision, scale)`` exactly, written plainly or with an exponent."""
     t = F.trim(text)
-    sign, whole, fraction, exponent = (F.regexp_extract(t, _NUMBER, i) for i in range(1, 5))
-    # value = digits * 10 ^ power, where the digits neither start nor end with a zero
-    padded = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    digits = F.regexp_replace(padded, "0+$", "")
-    power = (F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")).cast("long")
-             - F.length(fraction) + F.length(padded) - F.length(digits))
-    fits = (power >= -scale) & (F.length(digits) + power <= precision - scale)
-    exact = F.when(digits == "", F.lit("0")).when(fits, F.concat(sign, digits, F.lit("E"), power.cast("string")))
-    return F.when(t.rlike(_NUMBER), exact).try_cast(f"decimal({precision},{scale})")
+    fraction = rf"(\.[0-9]{{1,{scale}}}0*)?" if scale else r"(\.0+)?"
+    usual = t.rlike(rf"^[+-]?[0-9]{{1,{precision - scale}}}{fraction}\z")
+    return F.when(usual, t).otherwise(_exact_text(t, precision, scale)).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_long(text: Column) -> Column:
