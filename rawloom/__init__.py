@@ -2,7 +2,7 @@
 
 The package is a set of ``DataFrame -> DataFrame`` operators plus the jobs built from them:
 
-* ``rawloom.sources``   -- table store, workbook decoding (``mapInArrow``), landing listings
+* ``rawloom.sources``   -- catalog tables, workbook decoding (``mapInArrow``), landing listings
 * ``rawloom.functions`` -- column expressions: text rendering, missing tokens, row hashes, names
 * ``rawloom.operators`` -- load strategies, control-table operators, sheet cleaning, audits
 * ``rawloom.plans``     -- whole jobs: ingest, publish, backfill, replay, and table-level reports

@@ -57,26 +57,18 @@ class CatalogTables:
         """The table's rows, without the column that says which load expired them."""
         return self.spark.table(self.full_name(name)).drop(EXPIRED_IN)
 
-    def _properties(self, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect()
-        return {r["key"]: r["value"] for r in rows}
-
-    def _location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}").collect()
-        return next(r["data_type"] for r in reversed(rows) if r["col_name"] == "Location")
-
     def is_history(self, name: str) -> bool:
         """Whether the table keeps expired rows apart from its current state."""
         return self.exists(name) and EXPIRED_IN in self.spark.table(self.full_name(name)).columns
 
     def tag(self, name: str) -> str | None:
-        """The tag of the table's last state (e.g. the run that wrote it)."""
+        """The tag of the table's last state (e.g. the run that wrote it), kept in the name of its folder."""
         if not self.exists(name):
             return None
-        if self.is_history(name):
-            return self._properties(name).get("rawloom.tag")
-        folder = self._location(name).rstrip("/").rsplit("/", 1)[-1]
-        return folder.split("~")[1] or None
+        part = f" PARTITION ({EXPIRED_IN}='{CURRENT}')" if self.is_history(name) else ""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}{part}").collect()
+        location = next(r["data_type"] for r in rows if r["col_name"] == "Location")
+        return location.rsplit("~", 1)[1].split("/")[0] or None
 
     def _new_folder(self, name: str, tag: str | None) -> str:
         return f"{self.root}/{_identifier(name)}/{uuid.uuid4().hex[:12]}~{tag or ''}"
@@ -111,7 +103,8 @@ class CatalogTables:
 
         Rows that earlier loads expired are neither read nor written. The deleted rows of ``state``
         become the partition of ``tag``, then the others become the current state. A stop between
-        these two catalog changes is mended by running the same load again.
+        these two catalog changes is mended by running the same load again; the second one also
+        changes the table's ``tag``.
         """
         table, folder = self.full_name(name), self._new_folder(name, tag)
         expired_in = F.when(F.col(FLAG_NAME), F.lit(tag)).otherwise(F.lit(CURRENT))
@@ -127,7 +120,6 @@ class CatalogTables:
             spec, location = f"PARTITION ({EXPIRED_IN}={_literal(value)})", _literal(part.toString())
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {location}")
             self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {location}")
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('rawloom.tag'={_literal(tag)})")
         return self.read(name)
 
 
