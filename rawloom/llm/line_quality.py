@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawloom.llm.texts import SPACES, let, words
+from rawloom.llm.texts import SPACES, let, settle, words
 
 #: Everything but the symbols that mark code, tables and markup debris.
 SYMBOLS = "[^#*$%&|<>]+"
@@ -71,28 +71,44 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES))))
 
 
-def document_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """One row per document and distinct line with a word: host, id, line, chars of its copies, surroundings.
+def set_hash(hashes: Column) -> Column:
+    """One hash for a set of hashes, whatever their order; taking a subset's hash out again by XOR leaves that of the rest."""
+    return F.reduce(F.array_distinct(hashes), F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
 
-    ``around`` is the smallest other line hash of the document. It tells whether documents
-    that share a line are copies of each other or only share that line.
-    """
+
+def document_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
+    """One row per document and line with a word: host, id, ``whole`` (hash of all its lines), line, chars."""
     parts = F.filter(F.split(docs[text], "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     hashed = F.transform(parts, lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("chars")))
     lines = docs.select(docs[host].alias("host"), docs[key].alias("id"), hashed.alias("lines"))
-    least = let(F.array_distinct(F.col("lines.line")), lambda x: F.slice(F.sort_array(x), 1, 2))
-    return (lines.withColumn("least", least)
-            .select("host", "id", "least", F.explode("lines").alias("each"))
-            .select("host", "id", F.col("each.line").alias("line"), F.col("each.chars").alias("chars"),
-                    F.when(F.col("each.line") == F.col("least")[0], F.get("least", F.lit(1)))
-                    .otherwise(F.col("least")[0]).alias("around")))
+    return (lines.withColumn("whole", set_hash(F.col("lines.line")))
+            .select("host", "id", "whole", F.explode("lines").alias("each")).select("host", "id", "whole", "each.*"))
+
+
+def _of_host_lines(lines: DataFrame, some: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose (host, line) is in ``some``."""
+    return lines.join(some.select(F.col("host").alias("h"), F.col("line").alias("l")),
+                      F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l"))).drop("h", "l")
+
+
+def frequent_lines(lines: DataFrame, max_host_documents: int) -> DataFrame:
+    """Per document, its lines found in more than the allowed number of the host's documents.
+
+    ``own`` is the hash of the document's other lines. Copies of a document share it; documents
+    that only have a template in common do not, however many lines the template has.
+    """
+    often = lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs")).where(F.col("docs") > max_host_documents)
+    found = (_of_host_lines(lines, often).groupBy("host", "id", "whole")
+             .agg(F.collect_list(F.struct("line", "chars")).alias("lines")))
+    return found.select("host", "id", F.col("whole").bitwiseXOR(set_hash(F.col("lines.line"))).alias("own"), "lines")
 
 
-def template_lines(lines: DataFrame, max_host_documents: int) -> DataFrame:
-    """(host, line) of lines found in more than the allowed number of a host's documents, mostly amid other text."""
-    return (lines.groupBy("host", "line", "around").agg(F.count_distinct("id").alias("docs"))
+def template_lines(frequent: DataFrame, max_host_documents: int) -> DataFrame:
+    """(host, line) of frequent lines that stand amid other text in most of their documents, or in more than the allowed number."""
+    return (frequent.select("host", "id", "own", F.explode(F.array_distinct("lines.line")).alias("line"))
+            .groupBy("host", "line", "own").agg(F.count_distinct("id").alias("docs"))
             .groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("settings"))
-            .where((F.col("docs") > max_host_documents) & (2 * F.col("settings") > F.col("docs")))
+            .where((F.col("settings") > max_host_documents) | (2 * F.col("settings") > F.col("docs")))
             .select("host", "line"))
 
 
@@ -105,10 +121,9 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     fails; documents without a host share one; rows without a key are judged by their own
     measures alone; repeated rows all get the same verdict.
     """
-    lines = document_lines(docs, key, text, host)
-    common = template_lines(lines, limits.max_host_documents)
-    removed = (lines.join(common.withColumnsRenamed({"host": "h", "line": "l"}),
-                          F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
+    frequent = settle(frequent_lines(document_lines(docs, key, text, host), limits.max_host_documents))
+    lines = frequent.select("host", "id", F.explode("lines").alias("each")).select("host", "id", "each.*")
+    removed = (_of_host_lines(lines, template_lines(frequent, limits.max_host_documents))
                .groupBy(F.col("id").alias("_id")).agg(F.sum("chars").alias("_lost"), F.collect_set("line").alias("removed_lines")))
     measured = (docs.select(docs[key], text_measures(docs[text], limits).alias("_m"), F.length(docs[text]).alias("_chars"))
                 .select(key, "_m.*", "_chars"))

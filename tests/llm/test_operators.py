@@ -68,6 +68,18 @@ def test_template_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(100 + n in kept for n in range(12))  # copies of one document are no template
 
 
+def test_templates_of_many_lines_are_found(spark):
+    menu = "\n".join(f"Entry {n} of the menu" for n in range(10))
+    rows = [(n, f"{menu}\n" + "\n".join(f"own words {n} {k}" for k in range(3)), "host") for n in range(40)]
+    rows += [(100 + n, menu, "host") for n in range(60)]  # pages of nothing else do not hide the template
+    rows += [(200 + n, f"An article that many pages copy\nwith all its lines\nEntry {n % 10} of the menu", "host") for n in range(30)]
+    limits = line_quality.QualityLimits(max_host_documents=20, max_repeat_percent=100, min_words=1, min_left_percent=5)
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(documents(spark, rows), limits=limits).collect()}
+    assert all(kept[n] == "\n".join(f"own words {n} {k}" for k in range(3)) for n in range(40))
+    assert not any(100 + n in kept for n in range(60))
+    assert all(kept[200 + n] == "An article that many pages copy\nwith all its lines" for n in range(30))
+
+
 def test_near_duplicates_match_brute_force(spark):
     rows = some_texts(2)
     prints = {}
