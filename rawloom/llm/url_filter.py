@@ -82,19 +82,41 @@ def log_ratios(labelled: DataFrame, smoothing: float) -> Column:
     return F.from_json(F.lit(table.first()[0]), "array<double>")
 
 
+def best_limit(tried: DataFrame, wrong_blocks: float, width: float = 0.01) -> DataFrame:
+    """The score under which to block: one row ``limit``, null unless ``tried`` has accepted and rejected URLs.
+
+    ``tried`` has ``accepted`` and ``score``. Of the limits that block at most ``wrong_blocks`` of
+    the accepted URLs, it is the one with the least sum of the shares of accepted URLs blocked
+    and rejected URLs allowed. Scores are counted in steps of ``width``, whatever their number.
+    """
+    steps = (tried.where("score is not null").groupBy(F.floor(F.col("score") / width).alias("step"))
+             .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
+    below, all_steps = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+
+    def share_below(side: str) -> Column:
+        return F.coalesce(F.sum(side).over(below), F.lit(0)) / F.nullif(F.sum(side).over(all_steps), F.lit(0))
+
+    gap_start = F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, F.col("step"))
+    shares = steps.select(((gap_start + F.col("step")) * (width / 2)).alias("limit"),
+                          share_below("good").alias("wrong"), (1 - share_below("bad")).alias("missed"))
+    return (shares.where((F.col("wrong") <= wrong_blocks) & F.col("missed").isNotNull())
+            .agg(F.min(F.struct((F.col("wrong") + F.col("missed")).alias("error"), "limit"))["limit"].alias("limit")))
+
+
 def filter_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", smoothing: float = 2.0,
                 wrong_blocks: float = 0.05) -> DataFrame:
     """Allow or block every URL: by the longest fitting rule, else by what rules accept and reject elsewhere.
 
     Two character models learn from the URLs that rules allow and block. A URL without a rule
     is blocked if the models' log-likelihood difference per character is under a limit. The
-    limit is set on a fifth of the URLs, kept out of learning: it would block at most
-    ``wrong_blocks`` of those that rules allow, and at most half of those that rules block, so
-    that only URLs as suspicious as those go.
+    limit is set on a fifth of the URLs, kept out of learning: it tells those that rules allow
+    from those that rules block with the least error, and would block at most ``wrong_blocks``
+    of those that rules allow.
 
     Returns one row per input row: the key, ``host``, ``path``, ``rule``, ``verdict`` and the
     models' ``score``. Null URLs and URLs without ``://`` have an empty host and path. URLs
-    without characters, and all if rules judge none, are allowed.
+    without characters are allowed, and so are all without a rule if rules do not both allow and
+    block some of the URLs kept out.
     """
     host, path = host_and_path(pages[url])
     judged = pages.select(pages[key].alias("key"), host.alias("host"), path.alias("path"),
@@ -109,8 +131,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url:
         return F.when(F.size(cells) > 0, total / F.size(cells))
 
     tried = known.where(held_out).select("accepted", score(F.col("cells")).alias("score"))
-    limit = tried.agg(F.least(F.percentile_approx(F.when(F.col("accepted"), F.col("score")), F.lit(wrong_blocks)),
-                              F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), F.lit(0.5)))).scalar()
+    limit = best_limit(tried, wrong_blocks).scalar()
     model = F.when(F.col("score") < F.col("limit"), "block").otherwise("allow")
     return (judged.select("*", score(F.col("cells")).alias("score"), limit.alias("limit"))
             .select(F.col("key").alias(key), "host", "path", F.col("name").alias("rule"),

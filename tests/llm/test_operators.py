@@ -174,6 +174,17 @@ def test_longest_url_rule_wins(spark):
     assert got[2][:3] == ("badexample.org", "", None) and got[3] == ("", "", None, "allow") and got[5][:2] == ("x.net", "/A")
 
 
+def test_urls_like_rejected_ones_are_blocked(spark):
+    r = random.Random(8)
+    rules = [url_filter.Rule("allow", "good.org", "/"), url_filter.Rule("block", "bad.org", "/")]
+    path = {"good": "library/history/article", "bad": "casino/bonus/jackpot"}
+    urls = [f"http://{side}.org/{path[side]}-{r.choice('abcdefgh')}{n}" for side in path for n in range(200)]
+    urls += [f"http://new.net/{path[side]}-{r.choice('abcdefgh')}{n}" for side in path for n in range(100)]
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null")
+    blocked = Counter("casino" in x.path for x in got.where("verdict = 'block'").collect())
+    assert blocked[True] >= 95 and blocked[False] <= 5
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_token_counts_are_exact_for_any_chunk_size(spark):
     from tokenizers import Tokenizer
