@@ -3,54 +3,64 @@
 Each source's documents are dealt into blocks of equal text. The blocks take turns: block
 ``j`` of a source with weight ``w`` is released at turn ``j / w`` and due by ``(j + 1) / w``, and
 each turn goes to the released block with the earliest deadline. So at any turn no source is
-a whole block ahead of or behind its share. Weights are rounded to whole turns of a period, and
-the order of one period repeats. Everything is built from DataFrame functions.
+a whole block ahead of or behind its share, however many blocks and sources there are. Only the
+turns of the blocks are computed in one place; documents are placed by DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import heapq
+from array import array
 
-from rawloom.llm.texts import let
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+#: Weights are whole multiples of this part of their sum, so that releases and deadlines are exact.
+_PARTS = 1 << 48
+#: Columns that a mix adds.
+ADDED = ("mix_order", "mix_block", "mix_turn", "mix_release", "mix_deadline")
 
-def period_order(turns: Column, length: Column) -> Column:
-    """Which source (by position) takes each of the ``length`` turns; ``turns`` holds the sources' numbers of turns."""
-    zero = F.lit(0).cast("long")
 
-    def take(state: Column, now: Column) -> Column:
-        done = state["done"]
-        due = F.transform(turns, lambda t, i: F.when(
-            (F.get(done, i) < t) & (F.floor(F.get(done, i) * length / t) <= now),
-            F.struct(F.ceil((F.get(done, i) + 1) * length / t).alias("deadline"), i.alias("source"))))
-        return let(F.array_min(due)["source"], lambda chosen: F.struct(
-            F.transform(done, lambda d, i: F.when(i == chosen, d + 1).otherwise(d)).alias("done"),
-            F.concat(state["order"], F.array(chosen)).alias("order")))
+def target_weights(chars: dict[str, int], weights: dict[str, float] | None, exponent: float, period: int) -> dict[str, float]:
+    """The share of each source, given its size.
 
-    start = F.struct(F.transform(turns, lambda t: zero).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(zero, length - 1), start, take, lambda state: state["order"])
+    Without weights a share follows the source's size to the power ``exponent``. Sources without
+    a weight together get one turn in ``period``.
+    """
+    if weights is None:
+        raw = {name: float(max(n, 1)) ** exponent for name, n in chars.items()}
+    else:
+        raw = {name: max(float(weights.get(name, 0.0)), 0.0) for name in chars}
+    total, without = sum(raw.values()), sum(w == 0 for w in raw.values())
+    rest = (total / period or 1.0) / max(without, 1)
+    total += rest * without
+    return {name: (w or rest) / total for name, w in raw.items()}
 
 
-def source_slots(sizes: DataFrame, weights: dict[str, float] | None, exponent: float, period: int) -> DataFrame:
-    """(source, slots, length): the turns of each source within a period of ``length`` turns.
+def block_turns(blocks: list[int], weights: list[float]) -> tuple[array, ...]:
+    """Source (by position), block, turn, release and deadline of every block; ``blocks`` has each source's number of them.
 
-    ``sizes`` has ``source`` and ``chars``. Without weights a source's share follows its size to
-    the power ``exponent``. Every source gets at least one turn, also those without a weight.
+    Turns of a source that ran out stay free.
     """
-    if weights is None:
-        share = F.pow(F.greatest("chars", F.lit(1)), F.lit(exponent))
-    else:
-        share = F.coalesce(*(F.when(F.col("source") == name, F.lit(float(w))) for name, w in weights.items()), F.lit(0.0))
-    parts = sizes.select(F.struct("source", share.alias("share")).alias("part")).agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    total = F.aggregate("parts", F.lit(0.0), lambda t, p: t + p["share"])
-    turns = F.transform("parts", lambda p: F.greatest(F.lit(1).cast("long"), F.round(period * p["share"] / F.col("total")).cast("long")))
-    sums = (parts.withColumn("total", total).select("parts", turns.alias("turns"))
-            .withColumn("length", F.aggregate("turns", F.lit(0).cast("long"), lambda t, x: t + x)))
-    order = sums.where("length > 0").withColumn("order", period_order(F.col("turns"), F.col("length")))
-    return (order.select("parts", "length", F.posexplode("order").alias("slot", "at"))
-            .groupBy(F.get(F.col("parts.source"), F.col("at")).alias("source"), "length")
-            .agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+    parts = [max(1, round(w * _PARTS)) for w in weights]
+    total = sum(parts)
+    out = tuple(array("q") for _ in range(5))
+    waiting, ready, now = [(0, i, 0) for i, n in enumerate(blocks) if n], [], 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            release, i, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(j + 1) * total // parts[i]), i, j, release))
+        deadline, i, j, release = heapq.heappop(ready)
+        for column, value in zip(out, (i, j, now, release, deadline)):
+            column.append(value)
+        if j + 1 < blocks[i]:
+            heapq.heappush(waiting, ((j + 1) * total // parts[i], i, j + 1))
+        now += 1
+    return out
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -68,23 +78,23 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     sized = docs.withColumns({"_source": name, "_chars": F.coalesce(F.length(text), F.lit(0)).cast("long"),
                               "mix_order": F.xxhash64(F.col(key), F.lit("mix"))})
-    sizes = sized.groupBy(F.col("_source").alias("source")).agg(F.sum("_chars").alias("chars"))
+    chars = dict(sized.groupBy("_source").agg(F.sum("_chars")).collect())
     # Running totals come from shards of each source, about as many as there are rows in one.
-    shards = max(1, int((sizes.agg(F.sum("chars")).first()[0] or 0) ** 0.5 / 100))
+    shards = max(1, int(sum(chars.values()) ** 0.5 / 100))
     sized = sized.withColumn("_shard", F.pmod(F.shiftrightunsigned("mix_order", 20), F.lit(shards)))
-    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shard_start = (sized.groupBy(F.col("_source").alias("source"), F.col("_shard").alias("shard")).agg(F.sum("_chars").alias("chars"))
-                   .select("source", "shard", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("start"))
-                   .join(source_slots(sizes, weights, exponent, period), "source")
-                   .select(*(F.col(c).alias(f"_s_{c}") for c in ("source", "shard", "start", "slots", "length"))))
+    before = Window.partitionBy("_s_source").orderBy("_s_shard").rowsBetween(Window.unboundedPreceding, -1)
+    shard_start = (sized.groupBy(F.col("_source").alias("_s_source"), F.col("_shard").alias("_s_shard")).agg(F.sum("_chars").alias("_s_chars"))
+                   .select("_s_source", "_s_shard", F.coalesce(F.sum("_s_chars").over(before), F.lit(0)).alias("_s_start")))
     within = Window.partitionBy("_source", "_shard").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, -1)
     placed = (sized.withColumn("_at", F.coalesce(F.sum("_chars").over(within), F.lit(0)))
-              .join(shard_start, (F.col("_source") == F.col("_s_source")) & (F.col("_shard") == F.col("_s_shard"))))
-    turns, length = F.size("_s_slots"), F.col("_s_length")
-    block = F.floor((F.col("_at") + F.col("_s_start")) / block_chars)
-    placed = placed.withColumn("mix_block", block)
-    return placed.withColumns({
-        "mix_turn": F.floor(F.col("mix_block") / turns) * length + F.get("_s_slots", (F.col("mix_block") % turns).cast("int")),
-        "mix_release": F.floor(F.col("mix_block") * length / turns),
-        "mix_deadline": F.ceil((F.col("mix_block") + 1) * length / turns),
-    }).drop("_source", "_chars", "_shard", "_at", *(f"_s_{c}" for c in ("source", "shard", "start", "slots", "length")))
+              .join(shard_start, (F.col("_source") == F.col("_s_source")) & (F.col("_shard") == F.col("_s_shard")))
+              .withColumn("mix_block", F.floor((F.col("_at") + F.col("_s_start")) / block_chars)))
+    share = target_weights(chars, weights, exponent, period)
+    # A text without room may follow the last full block, hence one more.
+    at, *turns = block_turns([n // block_chars + 1 for n in chars.values()], list(share.values()))
+    names = pa.array(list(chars), pa.string()).take(pa.array(np.array(at, "int64")))
+    columns = ("_t_block", "mix_turn", "mix_release", "mix_deadline")
+    schedule = docs.sparkSession.createDataFrame(pa.table({"_t_source": names, **{c: np.array(t, "int64") for c, t in zip(columns, turns)}}))
+    placed = placed.drop("mix_turn", "mix_release", "mix_deadline").join(
+        schedule, (F.col("_source") == F.col("_t_source")) & (F.col("mix_block") == F.col("_t_block")))
+    return placed.select(*(c for c in docs.columns if c not in ADDED), *ADDED)

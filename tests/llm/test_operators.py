@@ -142,6 +142,20 @@ def test_every_block_of_the_mix_is_on_time(spark):
     assert all(len({r.source for r in got if r.mix_turn == t}) == 1 for t in {r.mix_turn for r in got})
 
 
+def test_a_mix_keeps_to_its_target_weights():
+    for sizes in ([n * n * 1_000 for n in range(1, 21)], [9_000_000, *[100] * 2_000]):
+        chars = {str(n): size for n, size in enumerate(sizes)}
+        weights = None if len(sizes) == 20 else {name: 0.7 / 2_000 for name in chars} | {"0": 0.3}
+        share = list(mixing.target_weights(chars, weights, 0.5, 1_000).values())
+        if weights:
+            assert abs(share[0] - 0.3) < 1e-9
+        taken = [0] * len(sizes)
+        source, _, turn, _, _ = mixing.block_turns([int(20_000 * w) for w in share], share)
+        for i, t in zip(source, turn):
+            assert abs(taken[i] - share[i] * t) < 1 and abs(taken[i] + 1 - share[i] * (t + 1)) < 1
+            taken[i] += 1
+
+
 def test_languages_are_told_apart(spark):
     r = random.Random(5)
     speak = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["haus", "straße", "über", "wort"]}
