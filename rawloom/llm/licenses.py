@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawloom.llm.license_digests import FULL_TEXTS
+
 #: Spellings that mean the same in licence texts, after punctuation is gone.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement",
              "merchantibility": "merchantability", "per cent": "percent", "copyright holder": "copyright owner",
              "https ": "http "}
 
+#: Words after which "copyright" or "(c)" at the start of a line is part of a licence's own text.
+_OWN_TEXT = ("notices?|owners?|ownership|holders?|licen[cs]es?|statements?|disclaimers?|laws?|interests?|treaty|treaties|permissions?"
+             "|doctrines?|and|or|on|are|if|in|is|to|of|as|you|the$|the (?:software|library|program)")
+#: A line that states a copyright: the word or sign before a sign, a year, a placeholder or a name.
+STATEMENT = (r"(?m)^[^\S\n]*(?:copyright\b|\(c\)|©):?[^\S\n]*(?:\(c\)|©|[\[{<\d]|(?!(?:" + _OWN_TEXT + r")(?!\p{L}))\p{L})[^\n]*")
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -53,22 +61,26 @@ KNOWN = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """A text without case, copyright lines and punctuation, in one spelling; line breaks stay."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\S\n]*(?:copyright|\(c\)|©)[^\n]*", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+def _usual_spelling(plain: Column) -> Column:
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     return plain
 
 
+def canonical(text: Column) -> Column:
+    """A text without case, copyright statements and punctuation, in one spelling; line breaks stay."""
+    plain = F.regexp_replace(F.lower(text), STATEMENT, "")
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+    return _usual_spelling(plain)
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(F.btrim(text), 256)
 
 
 def _whole(plain: Column) -> Column:
-    """A canonical text on one line."""
-    return F.regexp_replace(plain, r"\s+", " ")
+    """A canonical text on one line, also with one spelling for words that a line break parted."""
+    return _usual_spelling(F.regexp_replace(plain, r"\s+", " "))
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
@@ -77,16 +89,25 @@ def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFram
     return rows.groupBy(_digest(_whole(canonical(F.col("body")))).alias("digest")).agg(F.min("license").alias("license"))
 
 
+def common_digests(spark: SparkSession) -> DataFrame:
+    """(digest, license) of the common full licence texts and of :data:`KNOWN`."""
+    full = spark.createDataFrame([(d, name) for name, digests in FULL_TEXTS.items() for d in digests], "digest string, license string")
+    return full.union(known_digests(spark, KNOWN)).groupBy("digest").agg(F.min("license").alias("license"))
+
+
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                  known: list[tuple[str, str]] | DataFrame = KNOWN) -> DataFrame:
+                  known: list[tuple[str, str]] | DataFrame | None = None) -> DataFrame:
     """Documents that are, or hold a line that is, a known licence or notice.
 
     Whole texts and single lines are compared in canonical form by SHA-256. Returns one row per
     key and licence found: the key, ``license``, ``whole_text`` and ``n_lines``, the number of
     lines that match. ``known`` is a list of (licence, text), or a DataFrame (digest, license)
-    of any size. Null and empty texts and those without a known licence give no row.
+    of any size; without it, :func:`common_digests` holds. Null and empty texts and those without a known licence give no row.
     """
-    table = known if isinstance(known, DataFrame) else known_digests(docs.sparkSession, known)
+    if known is None:
+        table = common_digests(docs.sparkSession)
+    else:
+        table = known if isinstance(known, DataFrame) else known_digests(docs.sparkSession, known)
     plain = docs.select(docs[key].alias("key"), canonical(docs[text]).alias("plain"))
     lines = F.transform(F.filter(F.split("plain", "\n"), lambda x: F.btrim(x) != ""),
                         lambda x: F.struct(_digest(x).alias("digest"), F.lit(False).alias("whole")))

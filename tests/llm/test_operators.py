@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -178,6 +179,29 @@ def test_licences_are_found_in_any_spelling(spark):
     assert (2, "MIT", False, 1) in got and {g[0] for g in got} == {1, 2} and any(g[:3] == (1, "MIT", True) for g in got)
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: * Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. * Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_full_licence_texts_are_found_however_wrapped(spark):
+    texts = {"BSD-2-Clause": BSD, "ISC": licenses._ISC, "MIT": licenses._MIT}
+    head = "Copyright (c) 2020, Some One\nCopyright Other Person\n\n"
+    rows = [(1_000 * n + width, head + textwrap.fill(" ".join(text.split()), width), "a")
+            for n, text in enumerate(texts.values()) for width in range(30, 120)]
+    got = {r.doc_id: r.license for r in licenses.find_licenses(documents(spark, rows)).where("whole_text").collect()}
+    assert got == {1_000 * n + width: name for n, name in enumerate(texts) for width in range(30, 120)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/")]
     urls = ["http://A.Example.ORG/es/1", "https://example.org/en?x#y", "http://badexample.org", None, "no scheme", "ftp://x.net/A?b"]
