@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawloom.llm import decontaminate, html_text, language_id, licenses, line_quality, mixing, repeats, simhash, token_counts, url_filter
+from rawloom.llm import decontaminate, html_text, language_id, licenses, line_quality, minhash, mixing, repeats, simhash, token_counts, url_filter
 from rawloom.llm.texts import words
 
 #: URL rules of the crawl: (verdict, host, path prefix).
@@ -30,6 +30,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by common three-word shingles, 85 % and more, and whether it stands for the group."""
+    return minhash.similar_documents(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones; the rest is held out."""
     docs = _table(spark, folder, "documents")

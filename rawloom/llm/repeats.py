@@ -153,7 +153,7 @@ def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: i
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [h.windows[own] for _, h, own in _hashed(_unpack(batch.column("body")), window, phrase)]
+            found = [np.unique(h.windows[own]) for _, h, own in _hashed(_unpack(batch.column("body")), window, phrase)]
             times = [len(f) for f in found]
             yield pa.record_batch([*(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("kind", "id", "last")),
                                    pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["kind", "id", "last", "window"])
@@ -164,7 +164,7 @@ def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: i
             out: list[tuple] = []
             for n, h, own in _hashed(_unpack(batch.column("body")), window, phrase):
                 for a, b in _stretches(np.isin(h.windows[own], wanted[n].values.to_numpy())):
-                    out.append((ids[n], at[n] + a, h.packed(own.start + a, own.start + b - 1), h.windows[own][a:b]))
+                    out.append((ids[n], at[n] + a, h.packed(own.start + a, own.start + b - 1), np.unique(h.windows[own][a:b])))
             columns = list(zip(*out)) or [[]] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
                                   names=["owner", "at", "body", "windows"])
@@ -175,17 +175,19 @@ def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: i
     wanted = sampled.join(recurring, "phrase").groupBy("id").agg(F.collect_list("phrase").alias("phrases"))
     stretches = settle(_with_packed(texts, "body").join(wanted, "id")
                        .mapInArrow(mark, "id long, at long, body binary"))
-    # Equal stretches, as exact copies have, are one from here on: the row with the smallest id stands for all.
+    # Equal stretches, as exact copies have, are one from here on: the first of the smallest id stands for all.
     kind = F.xxhash64("body").alias("kind")
     members = stretches.select("id", kind)
-    spans = members.groupBy("kind").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    distinct = settle(stretches.select("*", kind).join(spans, ["kind", "id"]))
+    spans = stretches.groupBy(kind).agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).select("kind", "first.*", "last")
+    distinct = settle(stretches.select("*", kind).join(spans, ["kind", "id", "at"]))
     windows = distinct.mapInArrow(hash_windows, "kind long, id long, last long, window long")
     confirmed = (windows.groupBy("window").agg(F.min("id").alias("id"), F.max("last").alias("last")).where("id < last")
                  .groupBy("id").agg(F.collect_list("window").alias("windows")))
     passages = settle(distinct.join(confirmed, "id")
                       .mapInArrow(join_windows, "owner long, at long, body binary, windows array<long>"))
-    owned = passages.select("owner", "at", F.explode("windows").alias("window"))
+    # A window counts once for its owner and once for each kind of stretch, however often they repeat it.
+    owned = (passages.select("owner", "at", F.explode("windows").alias("window"))
+             .groupBy("window").agg(F.min(F.struct("owner", "at")).alias("place")).select("window", "place.*"))
     needs = (windows.join(owned, "window").where("owner < last").select("kind", "owner", "at").distinct()
              .join(members, "kind").where("owner < id").select("id", "owner", "at").distinct())
     return passages.select("owner", "at", "body"), needs
