@@ -3,7 +3,7 @@
 1. Every document gives a sample of its phrases: of the phrases in each window, the one with
    the least hash. Equal windows give equal phrases, so documents that share a passage share one.
 2. Where phrases recur, all windows are hashed. A window found in two documents is confirmed;
-   the document with the smallest id owns it. Adjoining windows of an owner form a passage.
+   the document with the smallest id owns it. Blocks of an owner's windows are its passages.
 3. Passages travel to the documents that share a window with them. There, automata over pieces
    of the passages (Aho-Corasick) find every occurrence, which is compared word by word and cut.
 
@@ -32,6 +32,8 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BASE = 0x9E3779B97F4A7C15
 _STEP_BYTES = 1 << 20
 _SHARD_CHARS = 2_000_000
+#: Windows in a passage, at most.
+_BLOCK = 256
 
 
 @lru_cache(maxsize=2)
@@ -153,21 +155,27 @@ def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: i
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(h.windows[own]) for _, h, own in _hashed(_unpack(batch.column("body")), window, phrase)]
-            times = [len(f) for f in found]
+            starts = batch.column("at").to_numpy()
+            found, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for n, h, own in _hashed(_unpack(batch.column("body")), window, phrase):
+                values, first = np.unique(h.windows[own], return_index=True)
+                found.append(values)
+                at.append(starts[n] + first // _BLOCK * _BLOCK)
+            times = [len(f) for f in found[1:]]
             yield pa.record_batch([*(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("kind", "id", "last")),
-                                   pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["kind", "id", "last", "window"])
+                                   pa.array(np.concatenate(at)), pa.array(np.concatenate(found))], names=["kind", "id", "last", "at", "window"])
 
-    def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, at, wanted = batch.column("id").to_pylist(), batch.column("at").to_pylist(), batch.column("windows")
             out: list[tuple] = []
-            for n, h, own in _hashed(_unpack(batch.column("body")), window, phrase):
-                for a, b in _stretches(np.isin(h.windows[own], wanted[n].values.to_numpy())):
-                    out.append((ids[n], at[n] + a, h.packed(own.start + a, own.start + b - 1), np.unique(h.windows[own][a:b])))
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                                  names=["owner", "at", "body", "windows"])
+            for owner, start, wanted, body in zip(*(batch.column(c).to_pylist() for c in ("id", "at", "blocks")), _unpack(batch.column("body"))):
+                words = body.split(b" ")
+                for at in sorted(wanted):
+                    if start <= at <= start + len(words) - window:
+                        block = words[at - start:at - start + _BLOCK + window - 1]
+                        out.append((owner, at, zstandard.compress(b" ".join(block), 1)))
+            columns = list(zip(*out)) or [[]] * 3
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], names=["owner", "at", "body"])
 
     sampled = texts.mapInArrow(sample, "id long, phrase long")
     recurring = (sampled.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -180,17 +188,15 @@ def shared_passages(docs: DataFrame, key: str, text: str, window: int, phrase: i
     members = stretches.select("id", kind)
     spans = stretches.groupBy(kind).agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).select("kind", "first.*", "last")
     distinct = settle(stretches.select("*", kind).join(spans, ["kind", "id", "at"]))
-    windows = distinct.mapInArrow(hash_windows, "kind long, id long, last long, window long")
-    confirmed = (windows.groupBy("window").agg(F.min("id").alias("id"), F.max("last").alias("last")).where("id < last")
-                 .groupBy("id").agg(F.collect_list("window").alias("windows")))
-    passages = settle(distinct.join(confirmed, "id")
-                      .mapInArrow(join_windows, "owner long, at long, body binary, windows array<long>"))
-    # A window counts once for its owner and once for each kind of stretch, however often they repeat it.
-    owned = (passages.select("owner", "at", F.explode("windows").alias("window"))
-             .groupBy("window").agg(F.min(F.struct("owner", "at")).alias("place")).select("window", "place.*"))
-    needs = (windows.join(owned, "window").where("owner < last").select("kind", "owner", "at").distinct()
-             .join(members, "kind").where("owner < id").select("id", "owner", "at").distinct())
-    return passages.select("owner", "at", "body"), needs
+    # A window counts once for each kind of stretch, however often it repeats there, and has one owner.
+    windows = distinct.mapInArrow(hash_windows, "kind long, id long, last long, at long, window long")
+    shared = (windows.groupBy("window").agg(F.min("id").alias("owner"), F.min_by("at", "id").alias("place"), F.max("last").alias("end"))
+              .where("owner < end").drop("end"))
+    needs = settle(windows.drop("id", "at").join(shared, "window").where("owner < last")
+                   .select("kind", "owner", F.col("place").alias("at")).distinct())
+    blocks = needs.groupBy(F.col("owner").alias("id")).agg(F.collect_set("at").alias("blocks"))
+    passages = distinct.join(blocks, "id").mapInArrow(cut_blocks, "owner long, at long, body binary")
+    return passages, needs.join(members, "kind").where("owner < id").select("id", "owner", "at").distinct()
 
 
 class PhraseAutomaton:
