@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawloom.functions.flags import flag_column
 from rawloom.functions.text import unify_missing
 from rawloom.operators import control as C
 from rawloom.operators import loads
@@ -56,6 +57,7 @@ REPORT_COLUMNS = ["pipeline_id", "pipeline_name", "entry_index", "source_path",
 LEDGER = "pipeline_file"
 AUDIT = "file_store_metadata"
 MOVES = "file_moves"
+REPORT = "_report"
 STEPS = ("write", "audit", "move", "finish")
 
 
@@ -72,6 +74,11 @@ class RunPlan:
     pipelines: DataFrame    # pipeline_id, pipeline_name, etl_id, state ('ready', 'failed', 'skipped')
 
 
+def last_report(tables: CatalogTables) -> DataFrame:
+    """The report of the last run, with the ``attempt`` that each row is from (see :func:`ingest`)."""
+    return tables.read(REPORT)
+
+
 def unknown_columns(landing: Landing, tables: CatalogTables) -> DataFrame:
     """Entries with a column that their existing destination table lacks (names compared ignoring case)."""
     names = (landing.column_names.filter(F.col("column_name").isNotNull())
@@ -88,17 +95,19 @@ def unknown_columns(landing: Landing, tables: CatalogTables) -> DataFrame:
 
 def plan_run(landing: Landing, runs: DataFrame, tables: CatalogTables | None = None) -> RunPlan:
     """Validate the named pipelines end to end and report what an ingest would load into ``tables``."""
-    # One run per pipeline, its newest, so that every pipeline is reported once.
-    newest = runs.groupBy("pipeline_name").agg(F.max("job_run_id").alias("job_run_id"))
-    named = landing.pipelines.join(newest, "pipeline_name")
     etl = C.attach_etl_id(landing.history).select("job_run_id", "etl_id", F.col("status").alias("_etl_status"))
+    # One run per pipeline, the one with the largest load id, so that every pipeline is reported once.
+    newest = (runs.join(etl, "job_run_id", "left").groupBy("pipeline_name")
+              .agg(F.max(F.struct("etl_id", "job_run_id")).alias("run")).select("pipeline_name", "run.job_run_id"))
+    named = newest.join(landing.pipelines, "pipeline_name", "left")
     cfg = landing.config.select("pipeline_id", "db_catalog")
     problems = (landing.problems.filter(F.col("problem") != "skipped")
                 .groupBy("pipeline_id").agg(F.array_sort(F.collect_set("problem")).alias("_problems")))
     p = (named.join(etl, "job_run_id", "left").join(cfg, "pipeline_id", "left").join(problems, "pipeline_id", "left"))
     etl_problem = (F.when(F.col("_etl_status").isNull(), F.lit("no_etl_id"))
                    .when(F.col("_etl_status") != "ok", F.lit("conflicting_etl_id")))
-    all_problems = F.concat(F.coalesce("_problems", F.array().cast("array<string>")),
+    all_problems = F.concat(F.when(F.col("pipeline_id").isNull(), F.array(F.lit("unknown_pipeline")))
+                            .otherwise(F.coalesce("_problems", F.array().cast("array<string>"))),
                             F.when(etl_problem.isNotNull(), F.array(etl_problem)).otherwise(F.array().cast("array<string>")))
     skipped = F.coalesce(F.col("db_catalog").contains(landing.skip_marker), F.lit(False))
     pipes = materialize(p.select("pipeline_id", "pipeline_name", "etl_id",
@@ -210,6 +219,8 @@ def _batch_for(staged: DataFrame, table: str, columns: list[str]) -> DataFrame:
 def next_state(strategy: str, target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """A destination's next state under a strategy; a new table takes the batch's schema."""
     if strategy == "truncate":
+        if target is not None and (flag := flag_column(target)):
+            batch = batch.withColumn(flag, F.lit(False))
         return batch if target is None else loads.truncate_reload(target, batch)
     if target is None:
         first = batch.withColumn(loads.FLAG, F.lit(False))
@@ -229,9 +240,13 @@ def write_destinations(tables: CatalogTables, staged: DataFrame, layout: dict[st
 
     def write(table: str) -> None:
         target = tables.current(table) if tables.exists(table) else None
-        state = next_state(strategy, target, _batch_for(staged, table, layout[table]))
+        batch = _batch_for(staged, table, layout[table])
+        if target is not None:  # the table may lack lineage columns and, with add_columns, others
+            have = {c.lower() for c in target.columns}
+            target = target.withColumns({f.name: F.lit(None).cast(f.dataType) for f in batch.schema if f.name.lower() not in have})
+        state = next_state(strategy, target, batch)
         if strategy == "truncate":
-            tables.overwrite(table, state, tag=key)
+            (tables.overwrite if target is None or tables.is_history(table) else tables.replace_rows)(table, state, tag=key)
         else:
             tables.advance(table, state, tag=key)
 
@@ -282,9 +297,34 @@ def apply_moves(spark: SparkSession, moves: DataFrame, landing_root: str, key: s
     return failed
 
 
+def _start_attempt(plan: RunPlan, run: str, tables: CatalogTables, retry_all: bool) -> str:
+    """Save the report of a new run, or of the next attempt of an ended one; returns the key of the attempt to work on."""
+    last = tables.tag(REPORT) or ""
+    status = F.when(F.col("status") == "ready", F.lit("loaded")).otherwise(F.col("status"))
+    planned = plan.report.withColumn("status", status)
+    if last.partition("+")[0] != run:
+        key = f"{run}+1"
+        tables.overwrite(REPORT, planned.withColumn("attempt", F.lit(1)), tag=key)
+        return key
+    if tables.tag(LEDGER) != f"{last}-finished":
+        return last
+    known, attempt = tables.read(REPORT), int(last.partition("+")[2]) + 1
+    again = known.filter(F.col("status") == "failed").select("pipeline_name", "pipeline_id").distinct()
+    if not retry_all:
+        again = again.join(plan.ready.select("pipeline_id").distinct(), "pipeline_id", "left_semi")
+    again = materialize(again.select(F.col("pipeline_name").alias("_name"), F.col("pipeline_id").alias("_id")))
+    if again.isEmpty():
+        return last
+    same = (F.col("pipeline_name") == F.col("_name")) & F.col("pipeline_id").eqNullSafe(F.col("_id"))
+    key = f"{run}+{attempt}"
+    tables.overwrite(REPORT, known.join(again, same, "left_anti").unionByName(
+        planned.join(again, same, "left_semi").withColumn("attempt", F.lit(attempt))), tag=key)
+    return key
+
+
 def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: str, as_of: Column | str | None = None,
            null_text: str | None = None, landing_root: str | None = None, raise_on_failure: bool = False,
-           last_step: str = "finish") -> DataFrame:
+           last_step: str = "finish", retry_all: bool = False, add_columns: bool = False) -> DataFrame:
     """Run the ingest and return its report ('loaded', 'failed', 'skipped' per row).
 
     With ``landing_root`` (the folder the landing paths are relative to) the inputs are
@@ -293,24 +333,29 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
     ``raise_on_failure`` a run with failed pipelines also ends in an error, after data, audit
     and ledger are complete, so that a scheduler sees it. ``last_step`` (one of ``STEPS``) ends
     the run early; calling again with the same runs goes on from there.
+
+    Calling again with the same runs after they ended looks at the files anew: loads that failed and are
+    ready now are tried in a further attempt, or with ``retry_all`` every failed load. Loads that
+    succeeded are never repeated. ``add_columns`` adds sheet columns that an existing table lacks to
+    the table; otherwise they fail their pipeline.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}")
     if last_step not in STEPS:
         raise ValueError(f"last_step must be one of {STEPS}")
     spark = landing.spark
-    key = run_key(runs)
     ts = _ts(as_of)
     with _step("plan"):
-        plan = plan_run(landing, runs, tables)
-        if tables.tag("_report") != key:
-            status = F.when(F.col("status") == "ready", F.lit("loaded")).otherwise(F.col("status"))
-            tables.overwrite("_report", plan.report.withColumn("status", status), tag=key)
-        report = tables.read("_report")
-        # A rerun loads what the first attempt reported, even if an input was mended in between.
+        plan = plan_run(landing, runs, None if add_columns else tables)
+        key = _start_attempt(plan, run_key(runs), tables, retry_all)
+        whole = tables.read(REPORT)
+        report = whole.filter(F.col("attempt") == int(key.partition("+")[2])).drop("attempt")
+        # A rerun loads what this attempt first reported, even if an input was mended in between.
+        plan.pipelines = plan.pipelines.join(report.select("pipeline_id").distinct(), "pipeline_id", "left_semi")
         reported = report.filter(F.col("status") == "loaded").select("pipeline_id").distinct()
         ready = (plan.ready.join(reported, "pipeline_id", "left_semi")
                  .withColumn("destination_table", F.lower("destination_table")))
+        whole = whole.drop("attempt")
 
     # 2. register inputs of pipelines that passed configuration
     if not tables.exists(LEDGER):
@@ -327,6 +372,9 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
 
     # 3-4. stage once, then one write per destination that this run has not written yet
     layout, positions = _column_layout(landing, ready)
+    for table in layout:
+        if tables.tag(table) == key:
+            tables.complete(table)
     layout = {t: columns for t, columns in layout.items() if tables.tag(t) != key}
     if layout:
         with _step("stage"):
@@ -334,7 +382,7 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
         with _step("write"):
             write_destinations(tables, staged, layout, strategy, key)
     if last_step == "write":
-        return report
+        return whole
 
     # 5. audit (a failure is only a warning), moves, finish the ledger
     if tables.tag(AUDIT) != key:
@@ -344,7 +392,7 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
         except Exception as exc:  # the audit must never fail a load that already wrote data
             log.warning("audit append failed (run goes on): %s", exc)
     if last_step == "audit":
-        return report
+        return whole
 
     outcome = report.groupBy("pipeline_id").agg(
         F.when(F.max(F.col("status") == "failed"), F.lit("Failed")).otherwise(F.lit("Success")).alias("outcome"))
@@ -362,7 +410,7 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
         with _step("move"):
             move_failures = apply_moves(spark, tables.read(MOVES), landing_root, key)
     if last_step == "move":
-        return report
+        return whole
     if move_failures:
         failed_ids = spark.createDataFrame([(p,) for p, _ in move_failures], "pipeline_id long").distinct()
         outcome = outcome.join(failed_ids.withColumn("_mf", F.lit(True)), "pipeline_id", "left").select(
@@ -379,8 +427,8 @@ def ingest(landing: Landing, runs: DataFrame, tables: CatalogTables, strategy: s
     if move_failures:
         raise RuntimeError(f"archive moves failed after the data was written: {move_failures}")
     if raise_on_failure:
-        raise_for_failures(report)
-    return report
+        raise_for_failures(whole)
+    return whole
 
 
 def raise_for_failures(report: DataFrame) -> None:
@@ -399,7 +447,8 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
 
 def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, tables: CatalogTables,
                as_of: Column | str | None = None, null_text: str | None = None,
-               landing_root: str | None = None, raise_on_failure: bool = False, last_step: str = "finish") -> DataFrame:
+               landing_root: str | None = None, raise_on_failure: bool = False, last_step: str = "finish",
+               retry_all: bool = False, add_columns: bool = False) -> DataFrame:
     """Ingest ``runs`` into ``tables``.
 
     Control tables come from ``base_dir``. The landing area is the ``workbook_files``
@@ -412,4 +461,4 @@ def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: st
 
         files = read_landing(spark, landing_root)
     landing = Landing(spark, base_dir, files=files).for_pipelines(runs)
-    return ingest(landing, runs, tables, strategy, as_of, null_text, landing_root, raise_on_failure, last_step)
+    return ingest(landing, runs, tables, strategy, as_of, null_text, landing_root, raise_on_failure, last_step, retry_all, add_columns)

@@ -7,6 +7,7 @@ it writes leaves the table as it was, and running plans go on reading the old fi
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from rawloom.functions.flags import FLAG_NAME
 from rawloom.session import work_dir
 
-# Partition column of history tables: the load that expired a row, or CURRENT.
+# Partition column of history tables: the write that expired a row, or CURRENT.
 EXPIRED_IN = "expired_in"
 CURRENT = "current"
 
@@ -27,7 +28,11 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _identifier(name: str) -> str:
-    return re.sub(r"[^a-z0-9_]", "_", name.lower().replace(".", "__"))
+    """A catalog identifier for a qualified name; names that differ in more than case stay apart."""
+    lower = name.lower()
+    plain = re.sub(r"[^a-z0-9_]", "_", lower.replace(".", "__"))
+    exact = "__" not in lower and re.fullmatch(r"[a-z0-9_.]*", lower)
+    return plain if exact else f"{plain}_{hashlib.sha256(lower.encode()).hexdigest()[:8]}"
 
 
 def _literal(text: str) -> str:
@@ -61,27 +66,59 @@ class CatalogTables:
         """Whether the table keeps expired rows apart from its current state."""
         return self.exists(name) and EXPIRED_IN in self.spark.table(self.full_name(name)).columns
 
+    def _details(self, name: str, part: str = "") -> dict[str, str]:
+        """What the catalog says about a table or one of its partitions, apart from the columns."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}{part}").collect()
+        start = next(n for n, r in enumerate(rows) if r["col_name"].startswith("# Detailed"))
+        return {r["col_name"]: r["data_type"] for r in reversed(rows[start:])}
+
+    def _add_columns(self, name: str, df: DataFrame) -> None:
+        """Add the columns of ``df`` that the table lacks, ignoring case."""
+        known = {c.lower() for c in self.spark.table(self.full_name(name)).columns}
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known)
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD COLUMNS ({added})")
+
+    def _folder(self, name: str) -> str:
+        """The folder of the table's last state."""
+        if not self.is_history(name):
+            return self._details(name)["Location"].rstrip("/")
+        return self._details(name, f" PARTITION ({EXPIRED_IN}='{CURRENT}')")["Location"].rstrip("/").rsplit("/", 1)[0]
+
     def tag(self, name: str) -> str | None:
         """The tag of the table's last state (e.g. the run that wrote it), kept in the name of its folder."""
         if not self.exists(name):
             return None
-        part = f" PARTITION ({EXPIRED_IN}='{CURRENT}')" if self.is_history(name) else ""
-        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(name)}{part}").collect()
-        location = next(r["data_type"] for r in rows if r["col_name"] == "Location")
-        return location.rsplit("~", 1)[1].split("/")[0] or None
+        return self._folder(name).rsplit("/", 1)[1].partition("~")[2] or None
 
     def _new_folder(self, name: str, tag: str | None) -> str:
-        return f"{self.root}/{_identifier(name)}/{uuid.uuid4().hex[:12]}~{tag or ''}"
+        # Apart from the folders that the catalog gives to tables of its own, which go with them.
+        return f"{self.root}/_states/{_identifier(name)}/{uuid.uuid4().hex[:12]}~{tag or ''}"
 
     def overwrite(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Save ``df`` as the table's new state, schema included, and return it re-read."""
+        if self.exists(name) and not self.is_history(name) and self.read(name).dtypes == df.dtypes:
+            return self.replace_rows(name, df, tag)
         table, folder = self.full_name(name), self._new_folder(name, tag)
         df.write.parquet(folder)
-        if self.exists(name) and not self.is_history(name) and self.read(name).dtypes == df.dtypes:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+        return self.read(name)
+
+    def replace_rows(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Replace the rows of a table, whoever made it, which keeps its format, columns and column types.
+
+        Columns bind by name ignoring case; those that the table lacks are added at its end. The rows
+        are written first, so a stop at any time leaves the table readable, with its old rows.
+        """
+        table, folder = self.full_name(name), self._new_folder(name, tag)
+        if any(c.isPartition for c in self.spark.catalog.listColumns(table)):
+            raise ValueError(f"{table} is partitioned; only tables without partitions can be taken over")
+        self._add_columns(name, df)
+        given = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+        columns = [given.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in self.spark.table(table).schema]
+        df.select(*columns).write.format(self._details(name)["Provider"]).save(folder)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -99,29 +136,44 @@ class CatalogTables:
         return rows.filter(F.col(EXPIRED_IN) == CURRENT).drop(EXPIRED_IN) if EXPIRED_IN in rows.columns else rows
 
     def advance(self, name: str, state: DataFrame, tag: str) -> DataFrame:
-        """Replace the ``current`` rows of a history table by ``state``, which marks some of them deleted.
+        """Replace the :meth:`current` rows by ``state``, which marks some of them deleted.
 
-        Rows that earlier loads expired are neither read nor written. The deleted rows of ``state``
-        become the partition of ``tag``, then the others become the current state. A stop between
-        these two catalog changes is mended by running the same load again; the second one also
-        changes the table's ``tag``.
+        A new table becomes a history table: rows that earlier loads expired are neither read nor written
+        again. Each write has a folder, which holds the current rows and, as a partition of their own,
+        those that it expired. A table that exists without such partitions keeps its form.
         """
-        table, folder = self.full_name(name), self._new_folder(name, tag)
-        expired_in = F.when(F.col(FLAG_NAME), F.lit(tag)).otherwise(F.lit(CURRENT))
+        table = self.full_name(name)
+        if self.exists(name) and not self.is_history(name):
+            return self.replace_rows(name, state, tag)
+        folder = self._new_folder(name, tag)
+        expired_in = F.when(F.col(FLAG_NAME), F.lit(folder.rsplit("/", 1)[1])).otherwise(F.lit(CURRENT))
         state.withColumn(EXPIRED_IN, expired_in).write.partitionBy(EXPIRED_IN).parquet(folder)
-        if not self.is_history(name):
+        if self.exists(name):
+            self.complete(name)
+            self._add_columns(name, state)
+        else:
             fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.sql(f"CREATE TABLE {table} ({fields}, {EXPIRED_IN} STRING) USING parquet "
                            f"PARTITIONED BY ({EXPIRED_IN}) LOCATION {_literal(folder)}")
-        for value in (tag, CURRENT):
-            part = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{EXPIRED_IN}={value}")
-            part.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(part)  # it may have no rows
-            spec, location = f"PARTITION ({EXPIRED_IN}={_literal(value)})", _literal(part.toString())
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {location}")
+        self._point(name, folder, CURRENT)
+        self.complete(name)
         return self.read(name)
 
+    def _point(self, name: str, folder: str, value: str) -> None:
+        """Let a partition of the table be the one of the same value in ``folder``, which may have no rows."""
+        context = self.spark.sparkContext
+        part = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{EXPIRED_IN}={value}")
+        part.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(part)
+        spec, location = f"PARTITION ({EXPIRED_IN}={_literal(value)})", _literal(part.toString())
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD IF NOT EXISTS {spec} LOCATION {location}")
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} {spec} SET LOCATION {location}")
+
+    def complete(self, name: str) -> None:
+        """Add the rows that the last write expired, if it stopped before that. Changes nothing otherwise."""
+        if self.is_history(name):
+            folder = self._folder(name)
+            self._point(name, folder, folder.rsplit("/", 1)[1])
+
 
 def fresh_tables(spark: SparkSession, label: str) -> CatalogTables:
     """A new, empty database for one run's tables."""

@@ -213,3 +213,71 @@ def test_doubles_render_in_shortest_form(spark):
     df = spark.createDataFrame([(1e23,), (1.5e10,), (0.0001,), (2.0,)], "x double")
     got = [r[0] for r in df.select(render_text(df.x, T.DoubleType())).collect()]
     assert got == ["1" + "0" * 23 + ".0", "15000000000.0", "0.0001", "2.0"]
+
+
+def _small_landing(spark, folder: str, books: dict[str, bytes], loads: list[str]) -> None:
+    """Tables of a landing area with one load per name, whose workbook is /in/<name>.xlsx, and load ids by run."""
+    import datetime as dt
+
+    spark.createDataFrame([(f"/in/{n}.xlsx", dt.datetime(2024, 3, 1), len(b), b) for n, b in books.items()],
+                          "path string, modification_time timestamp_ntz, length long, content binary") \
+        .write.mode("overwrite").parquet(f"{folder}/workbook_files.parquet")
+    spark.createDataFrame(list(enumerate(loads)), "pipeline_id long, pipeline_name string").write.mode("overwrite").parquet(f"{folder}/pipeline.parquet")
+    settings = [(i, k, v) for i, n in enumerate(loads) for k, v in {
+        "workbook_path": f"/in/{n}.xlsx", "db_catalog": "c.s", "archive_folder": "/a", "failure_folder": "/f",
+        "sheet_mapping": f'[{{"destination_table": "{n}", "sheet_name": "data"}}]'}.items()]
+    spark.createDataFrame(settings, "pipeline_id long, variable_name string, variable_value string") \
+        .write.mode("overwrite").parquet(f"{folder}/pipeline_parameter.parquet")
+    spark.createDataFrame([("run-9", 5), ("run-10", 6)], "job_run_id string, etl_id long") \
+        .write.mode("overwrite").parquet(f"{folder}/pipeline_history.parquet")
+    spark.createDataFrame([], "file_id long, etl_id long, file_name string, file_path string, file_date date, file_import boolean, "
+                              "file_status string, created_date timestamp_ntz").write.mode("overwrite").parquet(f"{folder}/pipeline_file.parquet")
+    spark.createDataFrame([], "pipeline_name string, file_name string, sheet_name string, destination_table string, load_year int, "
+                              "load_month int").write.mode("overwrite").parquet(f"{folder}/file_store_metadata.parquet")
+
+
+def test_a_missing_workbook_loads_once_it_has_arrived(spark, tmp_path):
+    from tests.xlsx_samples import sample_workbook
+
+    folder, book = str(tmp_path), sample_workbook()
+    runs = spark.createDataFrame([("a", "run-9"), ("a", "run-10"), ("b", "run-10"), ("lost", "run-9")],
+                                 "pipeline_name string, job_run_id string")
+    store = fresh_tables(spark, "retry")
+
+    def run(books: dict[str, bytes]) -> set[tuple]:
+        _small_landing(spark, folder, books, ["a", "b"])
+        return {(r.pipeline_name, r.status, r.reason) for r in ingest.run_ingest(spark, folder, runs, "hash", store, AS_OF).collect()}
+
+    lost = ("lost", "failed", "unknown_pipeline")
+    assert run({"a": book}) == {("a", "loaded", None), ("b", "failed", "missing_file"), lost}
+    assert run({"a": book}) == {("a", "loaded", None), ("b", "failed", "missing_file"), lost}
+    assert store.read(ingest.LEDGER).count() == 2
+    assert run({"a": book, "b": book}) == {("a", "loaded", None), ("b", "loaded", None), lost}
+    assert run({"a": book, "b": book}) == {("a", "loaded", None), ("b", "loaded", None), lost}
+    assert {(r.pipeline_name, r.attempt) for r in ingest.last_report(store).collect()} == {("a", 1), ("b", 2), ("lost", 1)}
+    assert sorted((r.file_path, r.file_status) for r in store.read(ingest.LEDGER).collect()) == [
+        ("/in/a.xlsx", "Success"), ("/in/b.xlsx", "Deleted"), ("/in/b.xlsx", "Success")]
+    assert store.read(ingest.AUDIT).count() == 2 and store.read("c.s.a").count() == store.read("c.s.b").count() == 4
+    assert {r.etl_id for r in store.read("c.s.a").collect()} == {6}  # run-10 is newer than run-9
+
+
+@pytest.mark.parametrize("strategy", ingest.STRATEGIES)
+def test_ingest_into_a_table_made_by_plain_sql(spark, tmp_path, strategy):
+    from tests.xlsx_samples import sample_workbook
+
+    folder = str(tmp_path)
+    _small_landing(spark, folder, {"a": sample_workbook()}, ["a"])
+    store = fresh_tables(spark, "plain_sql")
+    name = store.full_name("c.s.a")
+    spark.sql(f"CREATE TABLE {name} (region STRING, Old STRING, IS_DELETED STRING) USING parquet")
+    spark.sql(f"INSERT INTO {name} VALUES ('x', 'y', 'False'), ('x', 'z', NULL)")
+    runs = spark.createDataFrame([("a", "run-9")], "pipeline_name string, job_run_id string")
+    report = ingest.run_ingest(spark, folder, runs, strategy, store, AS_OF).collect()
+    assert [(r.status, r.reason) for r in report] == [("failed", "unknown_column")]
+    report = ingest.run_ingest(spark, folder, runs, strategy, store, AS_OF, add_columns=True).collect()
+    assert [(r.status, r.rows_loaded) for r in report] == [("loaded", 4)]
+    table = spark.table(name)
+    assert table.columns[:3] == ["region", "Old", "IS_DELETED"] and "Net_Revenue" in table.columns
+    old = {(r.Old, r.IS_DELETED) for r in table.filter("Old is not null").collect()}
+    assert old == (set() if strategy == "truncate" else {("y", "true"), ("z", "true" if strategy == "hash" else None)})
+    assert table.filter("etl_id = 5").count() == 4

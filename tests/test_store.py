@@ -42,3 +42,45 @@ def test_a_load_neither_reads_nor_writes_expired_rows(spark):
     assert {(r.x, r.is_deleted) for r in out.collect()} >= {("a", True), ("b", True), ("d", False)}
     assert old_files <= {r[0] for r in out.select(F.input_file_name()).collect()}
     assert tables.tag("t") == "load-2"
+
+
+def test_history_outlives_repeated_tags_and_stops(spark, monkeypatch):
+    tables = fresh_tables(spark, "repeats")
+    schema = "x string, is_deleted boolean, row_hash string"
+
+    def load(tag: str, expired: str | None, new: str) -> None:
+        rows = [(expired, True, "h")] if expired else []
+        tables.advance("t", spark.createDataFrame([*rows, (new, False, "h")], schema), tag)
+
+    load("run-a", None, "1")
+    load("run-a", "1", "2")
+    load("run-b", "2", "3")
+    load("run-a", "3", "4")
+    assert _rows(tables.read("t").select("x", "is_deleted")) == [("1", True), ("2", True), ("3", True), ("4", False)]
+    # A write that stops before its expired rows are in place is completed by the next one.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "complete", lambda name: None)
+        load("run-c", "4", "5")
+    assert [r.x for r in tables.current("t").collect()] == ["5"]
+    load("run-d", "5", "6")
+    assert sorted(r.x for r in tables.read("t").collect()) == ["1", "2", "3", "4", "5", "6"]
+
+
+def test_tables_of_other_tools_are_taken_over_as_they_are(spark):
+    tables = fresh_tables(spark, "foreign")
+    spark.sql(f"CREATE TABLE {tables.full_name('a.b')} (Region STRING, IS_DELETED STRING) USING orc COMMENT 'kept'")
+    spark.sql(f"INSERT INTO {tables.full_name('a.b')} VALUES ('north', 'False')")
+    assert tables.tag("a.b") is None and not tables.is_history("a.b")
+    state = spark.createDataFrame([("north", True, 1), ("south", False, 2)], "region string, is_deleted boolean, etl_id long")
+    tables.advance("a.b", state, "run-1")
+    assert tables.read("a.b").dtypes == [("Region", "string"), ("IS_DELETED", "string"), ("etl_id", "bigint")]
+    assert _rows(tables.read("a.b")) == [("north", "true", 1), ("south", "false", 2)] and tables.tag("a.b") == "run-1"
+    about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE EXTENDED {tables.full_name('a.b')}").collect()}
+    assert about["Comment"] == "kept" and about["Provider"] == "orc"
+
+
+def test_similar_names_are_different_tables(spark):
+    tables = fresh_tables(spark, "names")
+    names = ["fin-prod.s.t", "fin_prod.s.t", "fin_prod__s.t", "fin_prod.s__t", "fin prod.s.t"]
+    assert len({tables.full_name(n) for n in names}) == len(names)
+    assert tables.full_name("Fin_Prod.S.T") == tables.full_name("fin_prod.s.t")
