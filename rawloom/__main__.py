@@ -1,9 +1,11 @@
-"""Command line: run a report, a dry run or an ingest against a folder of tables.
+"""Command line: reports, dry runs and ingests against a folder of tables; publishing and backfilling.
 
     python -m rawloom report validate_load_config --tables /data/tables
     python -m rawloom dry-run --tables /data/tables --run fin_sites=run-0001
     python -m rawloom ingest --tables /data/tables --database bronze --strategy hash \\
         --run fin_sites=run-0001 [--landing /shared/landing] [--as-of "2024-03-15 12:00:00"]
+    python -m rawloom publish --source bronze --target external --table fin.perf.Sites
+    python -m rawloom backfill --source external --target bronze --table fin.perf.Sites
 
 Reports are the job functions of ``rawloom.plans.landing`` and ``rawloom.plans.history``
 taking (spark, folder); their rows are printed (``--show``) or written as Parquet
@@ -15,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rawloom.plans import history, ingest, landing
+from rawloom.plans import exchange, history, ingest, landing
 from rawloom.plans.landing import Landing
 from rawloom.session import build_session
 from rawloom.sources.tables import CatalogTables
@@ -67,10 +69,24 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--strategy", required=True, choices=ingest.STRATEGIES)
     ing.add_argument("--landing", help="landing folder of workbook files (default: the workbook_files table)")
     ing.add_argument("--as-of", help="clock of the run, 'YYYY-MM-DD HH:MM:SS' (default: now)")
+    ing.add_argument("--retry-all", action="store_true", help="try every failed load of an ended run again, not only those that are ready now")
+    ing.add_argument("--add-columns", action="store_true", help="add columns that an existing table lacks, instead of failing the load")
+    ing.add_argument("--apply-footer", action="store_true", help="leave out the footer rows that a mapping excludes")
+    for p in (sub.add_parser("publish", help="copy the active rows of raw tables to another database"),
+              sub.add_parser("backfill", help="append published rows to their raw tables")):
+        p.add_argument("--source", required=True, help="database that is read")
+        p.add_argument("--target", required=True, help="database that is written")
+        p.add_argument("--table", action="append", required=True, help="name of a raw table, repeatable")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"rawloom-{args.command}")
-    if args.command == "report":
+    if args.command in ("publish", "backfill"):
+        source, target = CatalogTables(spark, args.source), CatalogTables(spark, args.target)
+        if args.command == "publish":
+            exchange.publish({name: source.current(name) for name in args.table}, target)
+        else:
+            exchange.backfill({name: source.read(name) for name in args.table}, target)
+    elif args.command == "report":
         _emit(_reports()[args.name](spark, args.tables), args.show, args.out)
     elif args.command == "dry-run":
         runs = _runs(spark, args.run)
@@ -78,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         runs = _runs(spark, args.run)
         report = ingest.run_ingest(spark, args.tables, runs, args.strategy, CatalogTables(spark, args.database), args.as_of,
-                                   landing_root=args.landing, raise_on_failure=True)
+                                   landing_root=args.landing, raise_on_failure=True, retry_all=args.retry_all,
+                                   add_columns=args.add_columns, apply_footer=args.apply_footer)
         _emit(report, args.show, args.out)
     return 0
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawloom.functions.names import table_identifier_col
+from rawloom.session import checkpoint_dir
 
 # The five settings every configured load needs.
 SETTINGS = ["workbook_path", "db_catalog", "sheet_mapping", "archive_folder", "failure_folder"]
@@ -232,6 +233,17 @@ LEDGER_COLUMNS = ["file_id", "etl_id", "file_name", "file_path", "file_date", "f
                   "created_date"]
 
 
+def number_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number the rows from 1 in the order of a column, each range of values in a task of its own."""
+    checkpoint_dir(rows.sparkSession)
+    ranges = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    return ranges.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + place).drop("_range", "_start")
+
+
 def register_files(ledger: DataFrame, arrival_paths: DataFrame, as_of: Column, run_etl_id: int | None) -> DataFrame:
     """The whole ledger after registering a run's input files.
 
@@ -249,12 +261,9 @@ def register_files(ledger: DataFrame, arrival_paths: DataFrame, as_of: Column, r
     old = (ledger.join(names, "file_name", "left")
            .withColumn("file_status", F.when(F.col("_arriving"), F.lit("Deleted")).otherwise(F.col("file_status")))
            .select(*LEDGER_COLUMNS))
-    # Arrivals of one run are metadata-sized (one row per input workbook); a global order gives the ids.
-    order = Window.orderBy("file_path")
     last_of_name = Window.partitionBy("file_name")
     ts_type = ledger.schema["created_date"].dataType
-    new = (arrivals
-           .withColumn("_pos", F.row_number().over(order))
+    new = (number_in_order(arrivals, "file_path", "_pos")
            .withColumn("_last", F.max("file_path").over(last_of_name))
            .select((F.lit(top) + F.col("_pos")).cast("bigint").alias("file_id"),
                    "etl_id", "file_name", "file_path",

@@ -448,8 +448,8 @@ def audit_preview(landing: Landing, runs: DataFrame, as_of: Column | str | None
 def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: str, tables: CatalogTables,
                as_of: Column | str | None = None, null_text: str | None = None,
                landing_root: str | None = None, raise_on_failure: bool = False, last_step: str = "finish",
-               retry_all: bool = False, add_columns: bool = False) -> DataFrame:
-    """Ingest ``runs`` into ``tables``.
+               retry_all: bool = False, add_columns: bool = False, apply_footer: bool = False) -> DataFrame:
+    """Ingest ``runs`` into ``tables``; ``apply_footer`` leaves out the footer rows that mappings exclude.
 
     Control tables come from ``base_dir``. The landing area is the ``workbook_files``
     table there, or, with ``landing_root``, the workbook files under that folder (read
@@ -460,5 +460,5 @@ def run_ingest(spark: SparkSession, base_dir: str, runs: DataFrame, strategy: st
         from rawloom.sources.workbooks import read_landing
 
         files = read_landing(spark, landing_root)
-    landing = Landing(spark, base_dir, files=files).for_pipelines(runs)
+    landing = Landing(spark, base_dir, files=files, apply_footer=apply_footer).for_pipelines(runs)
     return ingest(landing, runs, tables, strategy, as_of, null_text, landing_root, raise_on_failure, last_step, retry_all, add_columns)

@@ -28,8 +28,13 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _identifier(name: str) -> str:
-    """A catalog identifier for a qualified name; names that differ in more than case stay apart."""
+    """A catalog identifier for a name; qualified names that differ in more than case stay apart.
+
+    A name without dots is the catalog's own name for a table.
+    """
     lower = name.lower()
+    if re.fullmatch(r"[a-z0-9_]+", lower):
+        return lower
     plain = re.sub(r"[^a-z0-9_]", "_", lower.replace(".", "__"))
     exact = "__" not in lower and re.fullmatch(r"[a-z0-9_.]*", lower)
     return plain if exact else f"{plain}_{hashlib.sha256(lower.encode()).hexdigest()[:8]}"

@@ -178,3 +178,10 @@ def test_column_differences_name_both_sides(spark):
                                     "table_name string, column_name string")
     got = {tuple(r) for r in column_differences(batches, listing).collect()}
     assert got == {("c.s.t", "new", "unknown_in_target", 2), ("c.s.t", "old", "missing_in_batch", 0)}
+
+
+def test_rows_are_numbered_in_order_over_several_tasks(spark):
+    rows = spark.range(5_000).select(F.sha2(F.col("id").cast("string"), 256).alias("path")).repartition(7)
+    got = C.number_in_order(rows, "path", "n").collect()
+    assert [r.n for r in sorted(got, key=lambda r: r.path)] == list(range(1, 5_001))
+    assert C.number_in_order(rows.limit(0), "path", "n").count() == 0
