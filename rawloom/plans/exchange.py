@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawloom.functions.hashing import LINEAGE_COLUMNS
+from rawloom.functions.text import unify_missing
 from rawloom.operators import loads
+from rawloom.operators.revisions import typed_rows
+from rawloom.plans.landing import materialize
 from rawloom.sources.tables import CatalogTables, fresh_tables, load_table
 
 
@@ -36,6 +39,42 @@ def backfill(external: dict[str, DataFrame], raw: CatalogTables, etl_id: int = -
         raw.append(name, loads.as_text_rows(rows, raw.read(name).schema, etl_id))
 
 
+def edited_rows(raw: DataFrame, external: DataFrame) -> DataFrame:
+    """Rows of an external table whose typed business values no row of its raw table has, active or not.
+
+    Missing-value tokens count as NULL on both sides, and NULL equals NULL. Raw rows with a value that
+    doesn't convert match nothing. External rows with a NaN or an infinite number are left out.
+    """
+    types = {f.name: f.dataType.simpleString() for f in external.schema if f.name.lower() not in LINEAGE_COLUMNS}
+    numbers = [F.col(f"`{c}`") for c, kind in types.items() if kind == "double"]
+    finite = reduce(lambda a, b: a & b, [n.isNull() | (F.abs(n) < float("inf")) for n in numbers], F.lit(True))
+    known = (typed_rows(raw, types).filter(F.size("failed_columns") == 0)
+             .select(*[F.col(f"typed_{c}").alias(f"_known_{i}") for i, c in enumerate(types)]).distinct())
+    own = [unify_missing(F.col(f"`{c}`")) if kind == "string" else F.col(f"`{c}`") for c, kind in types.items()]
+    same = [value.eqNullSafe(F.col(f"_known_{i}")) for i, value in enumerate(own)]
+    return external.filter(finite).join(known, reduce(lambda a, b: a & b, same), "left_anti")
+
+
+def import_edits(external: DataFrame, raw: CatalogTables, name: str) -> DataFrame:
+    """Append the :func:`edited_rows` of an external table to the raw table ``name`` and return them as appended.
+
+    Other rows stay as they are, and a second import finds nothing new.
+    """
+    target = raw.read(name)
+    edits = materialize(loads.as_text_rows(edited_rows(target, external), target.schema))
+    raw.append(name, edits)
+    return edits
+
+
+def import_external_edits(spark: SparkSession, base_dir: str, raw_table: str = "bronze_perf",
+                          external_table: str = "external_perf", raw: CatalogTables | None = None) -> DataFrame:
+    """Bring the rows edited in ``external_table`` back to ``raw_table``, created from ``base_dir`` if ``raw`` lacks it."""
+    raw = raw or fresh_tables(spark, "edits")
+    if not raw.exists(raw_table):
+        raw.overwrite(raw_table, load_table(spark, base_dir, raw_table))
+    return import_edits(load_table(spark, base_dir, external_table), raw, raw_table)
+
+
 def published_cells(target: CatalogTables, names: list[str]) -> DataFrame:
     """The rows of all named tables in one shape: table, lower-case business columns, their cells, load id."""
 

@@ -266,19 +266,29 @@ def compare_schemas(target, batch) -> list[tuple[str, str]]:
     return rows
 
 
-def rebuild_state_after_load(spark: SparkSession, base_dir: str, table: str = RAW, etl_id: int | None = None) -> DataFrame:
-    """Active rows as they stood right after load ``etl_id`` (default: the second-newest load).
+def state_after_load(rows: DataFrame, periods: DataFrame, etl_id: int) -> DataFrame:
+    """Rows of a history table that were active right after load ``etl_id``, whatever later loads did to them.
 
-    Every load of the history table wrote a full snapshot as active rows, and flags are
-    only ever changed by later loads. So right after load L the current state was, as a
-    multiset of contents, exactly the rows L wrote, whatever their flags say today. The
-    rows are returned as stored, with the flag read as it stood then (false). A filter
-    on the load id, pushed down to the scan; no shuffle.
+    Rows that are active today were so since their own load. A deleted row was expired by the first later
+    load without its content (``periods``, from :func:`content_validity_periods`), or by the very next load
+    if it has no stored hash, as such loads replaced all rows. Rows with an unknown flag or load are left out.
     """
+    deleted = deleted_expr(F.col(flag_column(rows)))
+    past = rows.filter((F.col("etl_id") <= F.lit(etl_id)) & (F.col("etl_id") != -1))
+    since = past.filter(~deleted | (F.col("etl_id") == F.lit(etl_id)) & deleted)
+    held = (periods.filter(F.col("ended_by_etl_id").isNotNull() & F.lit(etl_id).between(F.col("first_etl_id"), F.col("last_etl_id")))
+            .select(F.col("row_hash").alias("_held"), F.col("first_etl_id").alias("_since")))
+    older = (past.filter(deleted & (F.col("etl_id") < F.lit(etl_id)) & F.col("row_hash").isNotNull())
+             .withColumn("_content", loads.hash_of_business_values(rows)))
+    expired_later = older.join(held, (F.col("_content") == F.col("_held")) & (F.col("etl_id") >= F.col("_since")), "left_semi")
+    return loads.with_bool_flag(since.unionByName(expired_later.drop("_content"))).withColumn("is_deleted", F.lit(False))
+
+
+def rebuild_state_after_load(spark: SparkSession, base_dir: str, table: str = RAW, etl_id: int | None = None) -> DataFrame:
+    """Active rows as they stood right after load ``etl_id`` (default: the second-newest load)."""
     df = load_table(spark, base_dir, table)
     if etl_id is None:
         ids = (df.select("etl_id").where(F.col("etl_id").isNotNull() & (F.col("etl_id") != -1)).distinct()
                .orderBy(F.col("etl_id").desc()).limit(2).collect())
         etl_id = ids[-1][0] if ids else None
-    state = loads.with_bool_flag(df.filter(F.col("etl_id") == F.lit(etl_id)))
-    return state.withColumn("is_deleted", F.lit(False))
+    return state_after_load(df, content_validity_periods(spark, base_dir, table), etl_id)

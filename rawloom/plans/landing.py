@@ -42,6 +42,7 @@ class Landing:
         self.base_dir = base_dir
         self.skip_marker = skip_marker
         self._files = files
+        self._from_table = files is None
         self.apply_footer = apply_footer
 
     def table(self, name: str) -> DataFrame:
@@ -56,7 +57,9 @@ class Landing:
         ids = self.pipelines.join(pipeline_names.select("pipeline_name").distinct(), "pipeline_name", "left_semi")
         paths = self.source_files.join(ids.select("pipeline_id"), "pipeline_id", "left_semi").select("path").distinct()
         files = self.table("workbook_files") if self._files is None else self._files
-        return Landing(self.spark, self.base_dir, self.skip_marker, files.join(paths, "path", "left_semi"), self.apply_footer)
+        cut = Landing(self.spark, self.base_dir, self.skip_marker, files.join(paths, "path", "left_semi"), self.apply_footer)
+        cut._from_table = self._from_table
+        return cut
 
     # -- control
     @cached_property
@@ -134,13 +137,19 @@ class Landing:
         """The landing listing without file bytes."""
         return self.files.select("path", "modification_time", "length")
 
+    @cached_property
+    def contents(self) -> DataFrame:
+        """Path and bytes of every file, those of a table spread over tasks."""
+        contents = self.files.select("path", "content")
+        return W.spread(contents) if self._from_table else contents
+
     @cached_property
     def sheets(self) -> DataFrame:
-        return materialize(W.list_sheets(self.files))
+        return materialize(W.list_sheets(self.contents))
 
     @cached_property
     def grid(self) -> DataFrame:
-        return materialize(W.scan_workbooks(self.files))
+        return materialize(W.scan_workbooks(self.contents))
 
     # -- sheet selection and cleaning
     @cached_property

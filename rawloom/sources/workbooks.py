@@ -2,12 +2,12 @@
 
 Input is a DataFrame shaped like Spark's ``binaryFile`` source (``path``,
 ``modification_time``, ``length``, ``content``): either :func:`read_landing` over a
-folder or a table of files. Files are spread over tasks by path and decoded on the
-executors with ``mapInArrow``; the output is the fixed-schema *grid*, so all sheet-level
+folder or a table of files. Files are decoded with ``mapInArrow`` by the tasks that read
+them, which Spark packs by file size, so that no file bytes are shuffled; the output is the fixed-schema *grid*, so all sheet-level
 logic afterwards is relational Spark work.
 
 A workbook cannot be split, so one file is decoded by one task; scale comes from the
-number of files. Output leaves each task in Arrow batches of bounded size.
+number of files. Rows leave each task in Arrow batches of bounded size while the file is parsed.
 """
 
 from __future__ import annotations
@@ -56,7 +56,10 @@ def relative_paths(df: DataFrame, folder: str) -> DataFrame:
 
 
 def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread files over tasks by path; decoding is CPU-bound, so parallelism beats packing.
+    """Spread the files of a table over tasks by path.
+
+    Meant for tables that hold many files in one row group, which a single task would decode;
+    files of a folder need no such shuffle.
 
     Up to ``per_core`` tasks per core, but never more tasks than files: counting the
     paths reads no file bytes, and a small landing area on a large cluster then does not
@@ -82,7 +85,7 @@ def _grid_batches(batches):
         for i, path in enumerate(paths):
             data = contents[i].as_py()
             try:
-                rows = xlsx.decode(data)
+                rows = xlsx.stream_rows(data)
                 error = None
             except xlsx.WorkbookError as exc:
                 rows, error = [], str(exc) or "unreadable workbook"
@@ -130,9 +133,9 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     Unreadable files give one row with only ``path`` and ``error``; empty sheets one
     row with NULL ``row_index`` and ``cells``.
     """
-    return spread(files.select("path", "content")).mapInArrow(_grid_batches, GRID_SCHEMA)
+    return files.select("path", "content").mapInArrow(_grid_batches, GRID_SCHEMA)
 
 
 def list_sheets(files: DataFrame) -> DataFrame:
     """Sheet catalogue (path, sheet_index, sheet_name, error) reading workbook indexes only."""
-    return spread(files.select("path", "content")).mapInArrow(_sheet_batches, SHEETS_SCHEMA)
+    return files.select("path", "content").mapInArrow(_sheet_batches, SHEETS_SCHEMA)

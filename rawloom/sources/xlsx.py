@@ -18,9 +18,12 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 from xml.parsers import expat
 
+PIECE = 1 << 16  # bytes of a sheet that are parsed at a time
+
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
@@ -234,8 +237,54 @@ class Workbook:
                 text = number_text(v)
         return None if text is None or text == "" else text
 
-    def sheet_rows(self, part: str | None):
-        """Yield (row_index, cells) for rows 0..last non-empty row; blank inner rows as []."""
+    def _feed(self, part: str, parser):
+        """Parse a part in pieces, pausing after each so that the caller can take finished rows."""
+        try:
+            with self.zip.open(part) as fh:
+                while piece := fh.read(PIECE):
+                    parser.Parse(piece, False)
+                    yield
+                parser.Parse(b"", True)
+                yield
+        except expat.ExpatError as exc:
+            raise WorkbookError(f"malformed XML in {part}: {exc}") from exc
+        except (zipfile.BadZipFile, OSError, EOFError, zlib.error) as exc:
+            raise WorkbookError(f"corrupt part {part}: {exc}") from exc
+
+    def check_sheet(self, part: str | None) -> bool:
+        """Read a sheet once without keeping it; raises if it or what its cells refer to is broken.
+
+        Returns whether its rows stand in ascending order, as they do in sheets that spreadsheet programs write.
+        """
+        if part is None or part not in self.names:
+            raise WorkbookError(f"sheet part {part} not found")
+        last, ordered, kinds = -1, True, set()
+
+        def start(name, attrs):
+            nonlocal last, ordered
+            if name == "c" or name.endswith("}c"):
+                kinds.add(attrs.get("t"))
+            elif name == "row" or name.endswith("}row"):
+                r = attrs.get("r")
+                row = int(r) - 1 if r and r.isdigit() else last + 1
+                ordered, last = ordered and row > last, row
+
+        parser = expat.ParserCreate(namespace_separator="}")
+        parser.StartElementHandler = start
+        for _ in self._feed(part, parser):
+            pass
+        if "s" in kinds:
+            self.shared_strings
+        if kinds & {None, "n"}:
+            self.date_styles
+        return ordered
+
+    def sheet_rows(self, part: str | None, ordered: bool = False):
+        """Yield (row_index, cells) for rows 0..last non-empty row; blank inner rows as [].
+
+        With ``ordered`` (see :meth:`check_sheet`) rows leave while the sheet is parsed, so that memory
+        doesn't grow with the sheet; otherwise all of them are put in order first.
+        """
         if part is None or part not in self.names:
             raise WorkbookError(f"sheet part {part} not found")
         handler = _SheetHandler(self)
@@ -244,24 +293,23 @@ class Workbook:
         parser.StartElementHandler = handler.start
         parser.EndElementHandler = handler.end
         parser.CharacterDataHandler = handler.chars
-        try:
-            with self.zip.open(part) as fh:
-                parser.ParseFile(fh)
-        except expat.ExpatError as exc:
-            raise WorkbookError(f"malformed XML in {part}: {exc}") from exc
-        except (zipfile.BadZipFile, OSError, EOFError) as exc:
-            raise WorkbookError(f"corrupt part {part}: {exc}") from exc
-        rows = handler.rows
-        if not rows:
-            return
-        last = max(rows)
-        for i in range(last + 1):
-            cells = rows.get(i)
-            if not cells:
-                yield i, []
+        following = 0
+        for _ in self._feed(part, parser):
+            if not ordered:
                 continue
-            width = max(cells) + 1
-            yield i, [cells.get(j) for j in range(width)]
+            for i in [i for i in handler.rows if i < handler.row_i]:
+                yield from _with_blank_rows(following, i, handler.rows.pop(i))
+                following = i + 1
+        for i in sorted(handler.rows):
+            yield from _with_blank_rows(following, i, handler.rows[i])
+            following = i + 1
+
+
+def _with_blank_rows(following: int, i: int, cells: dict[int, str]):
+    """Row ``i`` after the blank ones from ``following`` on."""
+    for blank in range(following, i):
+        yield blank, []
+    yield i, [cells.get(j) for j in range(max(cells) + 1)]
 
 
 class _SheetHandler:
@@ -351,23 +399,30 @@ def _string_item(el) -> str:
     return "".join(parts)
 
 
-def decode(data: bytes):
-    """Decode a whole file into grid rows ``(sheet_index, sheet_name, row_index, cells)``.
+def decode(data: bytes) -> list[tuple]:
+    """All rows of :func:`stream_rows`."""
+    return list(stream_rows(data))
+
+
+def stream_rows(data: bytes):
+    """Decode a file into grid rows ``(sheet_index, sheet_name, row_index, cells)``, yielded while parsing.
 
     An empty sheet gives one row with row_index and cells None. Raises ``WorkbookError``
     when the file is not a readable workbook; nothing is yielded in that case because
-    the rows are collected per file first.
+    every sheet is checked first.
     """
     wb = Workbook(data)
-    out = []
+    return _decoded_rows(wb, [wb.check_sheet(part) for _name, part in wb.sheets])
+
+
+def _decoded_rows(wb: Workbook, ordered: list[bool]):
     for i, (name, part) in enumerate(wb.sheets):
         n = 0
-        for row_index, cells in wb.sheet_rows(part):
-            out.append((i, name, row_index, cells))
+        for row_index, cells in wb.sheet_rows(part, ordered[i]):
+            yield i, name, row_index, cells
             n += 1
         if n == 0:
-            out.append((i, name, None, None))
-    return out
+            yield i, name, None, None
 
 
 def sheet_names(data: bytes) -> list[str]:

@@ -6,7 +6,7 @@ import pytest
 
 from rawloom.sources import workbooks as W
 from rawloom.sources import xlsx
-from tests.xlsx_samples import EXPECTED_DATA, sample_workbook
+from tests.xlsx_samples import EXPECTED_DATA, sample_workbook, workbook
 
 
 def test_decode_cells():
@@ -61,3 +61,36 @@ def test_scan_and_catalogue_in_spark(spark):
         ("/landing/a b/it's.xlsx", 0, "Cover"), ("/landing/a b/it's.xlsx", 1, "Data 2024"),
         ("/landing/a b/it's.xlsx", 2, "Blank")]
     assert [r.error is not None for r in sheets if r.path == "/landing/bad.xlsx"] == [True]
+
+
+def test_rows_leave_while_a_large_sheet_is_parsed():
+    import tracemalloc
+
+    def peak(rows: int) -> tuple[int, int]:
+        xml = "".join(f'<row r="{2 * i + 1}"><c r="B{2 * i + 1}"><v>{i}</v></c></row>' for i in range(rows))
+        book = workbook([("Data", xml)], [])
+        tracemalloc.start()
+        count = sum(1 for _ in xlsx.stream_rows(book))
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return count, size
+
+    (few, small), (many, large) = peak(5_000), peak(50_000)
+    assert (few, many) == (9_999, 99_999)
+    assert large < 1.5 * small
+
+
+def test_rows_out_of_order_and_late_damage():
+    row = '<row r="{0}"><c r="A{0}"><v>{0}</v></c></row>'
+    mixed = workbook([("Data", row.format(3) + row.format(1))], [])
+    assert [(r, cells) for _i, _n, r, cells in xlsx.decode(mixed)] == [(0, ["1"]), (1, []), (2, ["3"])]
+    broken = workbook([("Good", row.format(1)), ("Bad", "".join(map(row.format, range(1, 9000))) + "<row>")], [])
+    with pytest.raises(xlsx.WorkbookError):
+        xlsx.stream_rows(broken)
+
+
+def test_files_of_a_folder_are_decoded_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(sample_workbook())
+    for scan in (W.scan_workbooks, W.list_sheets):
+        plan = scan(W.read_landing(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
