@@ -50,6 +50,14 @@ def test_landing_scan_stream_restarts_without_loss_or_repeats(spark):
     assert sum(first.values()) < sum(got.values())
 
 
+def test_many_small_workbooks_share_one_micro_batch(spark, tmp_path):
+    for i in range(70):
+        _put(f"{tmp_path}/landing", f"p/{i}.xlsx", b"this is not a workbook", 1_700_000_000 + i)
+    landing.start_landing_scan(spark, f"{tmp_path}/landing", f"{tmp_path}/grid", f"{tmp_path}/state").awaitTermination()
+    assert [d for d in os.listdir(f"{tmp_path}/grid") if d.startswith("batch_id=")] == ["batch_id=0"]
+    assert landing.read_landing_grid(spark, f"{tmp_path}/grid").select("path").distinct().count() == 70
+
+
 def test_stream_merge_of_one_load_after_another_equals_replay(spark, odd, tmp_path):
     tables = fresh_tables(spark, "stream_merge")
     tables.overwrite("bronze_perf", load_table(spark, odd, "bronze_perf"))
