@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rawloom.plans import scheduled
 from rawloom.sources.tables import create_if_absent, fresh_tables
 
 
@@ -84,3 +85,12 @@ def test_similar_names_are_different_tables(spark):
     names = ["fin-prod.s.t", "fin_prod.s.t", "fin_prod__s.t", "fin_prod.s__t", "fin prod.s.t"]
     assert len({tables.full_name(n) for n in names}) == len(names)
     assert tables.full_name("Fin_Prod.S.T") == tables.full_name("fin_prod.s.t")
+
+
+def test_column_counts_of_many_tables_leave_a_short_plan(spark):
+    tables = fresh_tables(spark, "many")
+    for i in range(6):
+        tables.overwrite(f"t{i}", spark.createDataFrame([(str(i), 1, "false"), (None, 1, "false")], "A string, etl_id long, IS_DELETED string"))
+    counts = scheduled.filled_columns(tables, [f"t{i}" for i in range(6)])
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [(f"t{i}", "a", 1, False, 2, 1) for i in range(6)]
