@@ -175,3 +175,9 @@ def test_validity_periods_are_unbroken_runs_of_loads(spark, tmp_path):
     spark.createDataFrame(rows, "Site_Code string, etl_id long, file_id long").write.parquet(str(tmp_path / "bronze_perf.parquet"))
     got = Counter(tuple(r)[1:] for r in history.content_validity_periods(spark, str(tmp_path)).collect())
     assert got == Counter([(1, 9, None), (1, 1, 2), (5, 5, 9), (2, 2, 5), (9, 9, None)])
+
+
+def test_hash_merge_sends_no_contents_to_the_driver(spark):
+    t = _target(spark, [("1", "x", 1, 10, "false", _hash(spark, "1", "x"))])
+    plan = loads.hash_merge(t, _batch(spark, [("x", "1", 9, 90)]), "changed")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(row_hash" in plan and "Broadcast" not in plan
