@@ -42,9 +42,10 @@ def apply_batch(store: CatalogTables, table: str, batch: DataFrame) -> list:
         if store.tag(table) != tag:
             rows = batch.filter(F.col("etl_id").isNull() if e is None else F.col("etl_id") == F.lit(e))
             state = loads.hash_merge(store.current(table), rows, "changed")
-            # A plain table takes the columns of the merged state, whose delete flag is a boolean.
+            # A plain table takes the columns of the merged state, whose delete flag is a boolean, and keeps
+            # expired rows apart from then on, so that each load writes only the current ones.
             plain = store.exists(table) and not store.is_history(table)
-            (store.overwrite if plain else store.advance)(table, state, tag=tag)
+            (store.start_history if plain else store.advance)(table, state, tag=tag)
         store.append(journal_name(table), spark.createDataFrame([(e,)], "etl_id long"))
         applied.append(e)
     return applied

@@ -67,3 +67,14 @@ def test_stream_merge_of_one_load_after_another_equals_replay(spark, odd, tmp_pa
         merge.start_incoming_merge(spark, f"{tmp_path}/batches", tables, "bronze_perf", f"{tmp_path}/state").awaitTermination()
     replayed = history.replay_incoming_batches(spark, odd)
     assert Counter(tuple(r) for r in tables.read("bronze_perf").collect()) == Counter(tuple(r) for r in replayed.collect())
+
+
+def test_merged_loads_keep_expired_rows_apart(spark, tmp_path):
+    tables = fresh_tables(spark, "merge_history")
+    columns = "a string, etl_id long, file_id long"
+    tables.overwrite("raw", spark.createDataFrame([("x", 1, 1, "false"), ("y", 1, 1, "True")], columns + ", IS_DELETED string"))
+    for load, value in ((2, "x"), (3, "z")):
+        merge.apply_batch(tables, "raw", spark.createDataFrame([(value, load, load)], columns))
+    assert tables.is_history("raw")
+    assert [tuple(r)[:4] for r in tables.current("raw").collect()] == [("z", 3, 3, False)]
+    assert sorted((r.a, r.etl_id, r.is_deleted) for r in tables.read("raw").collect()) == [("x", 1, True), ("y", 1, True), ("z", 3, False)]
