@@ -278,3 +278,14 @@ def test_ingest_into_a_table_made_by_plain_sql(spark, tmp_path, strategy):
     old = {(r.Old, r.IS_DELETED) for r in table.filter("Old is not null").collect()}
     assert old == (set() if strategy == "truncate" else {("y", "true"), ("z", "true")})
     assert table.filter("etl_id = 5").count() == 4
+
+
+def test_restart_with_all_data_written_reads_no_workbook(spark, tmp_path, monkeypatch):
+    from tests.xlsx_samples import sample_workbook
+
+    _small_landing(spark, str(tmp_path), {"a": sample_workbook()}, ["a"])
+    runs, store = spark.createDataFrame([("a", "run-9")], "pipeline_name string, job_run_id string"), fresh_tables(spark, "written")
+    ingest.run_ingest(spark, str(tmp_path), runs, "hash", store, AS_OF, last_step="write")
+    monkeypatch.setattr(ingest, "plan_run", None)
+    assert [r.status for r in ingest.run_ingest(spark, str(tmp_path), runs, "hash", store, AS_OF).collect()] == ["loaded"]
+    assert [r.file_status for r in store.read(ingest.LEDGER).collect()] == ["Success"] and store.read("c.s.a").count() == 4
