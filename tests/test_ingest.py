@@ -289,3 +289,21 @@ def test_restart_with_all_data_written_reads_no_workbook(spark, tmp_path, monkey
     monkeypatch.setattr(ingest, "plan_run", None)
     assert [r.status for r in ingest.run_ingest(spark, str(tmp_path), runs, "hash", store, AS_OF).collect()] == ["loaded"]
     assert [r.file_status for r in store.read(ingest.LEDGER).collect()] == ["Success"] and store.read("c.s.a").count() == 4
+
+
+def test_further_attempt_looks_only_at_failed_loads(spark, tmp_path, monkeypatch):
+    from tests.xlsx_samples import sample_workbook
+
+    folder, seen, plan_run = str(tmp_path), [], ingest.plan_run
+    runs, store = spark.createDataFrame([("a", "run-9"), ("b", "run-10")], "pipeline_name string, job_run_id string"), fresh_tables(spark, "again")
+
+    def noted(landing, due, tables):
+        seen.append(({r[0] for r in due.select("pipeline_name").collect()}, {r.path for r in landing.listing.collect()}))
+        return plan_run(landing, due, tables)
+
+    monkeypatch.setattr(ingest, "plan_run", noted)
+    for books in ({"a": sample_workbook()}, {"a": sample_workbook(), "b": sample_workbook()}):
+        _small_landing(spark, folder, books, ["a", "b"])
+        ingest.run_ingest(spark, folder, runs, "hash", store, AS_OF)
+    assert seen == [({"a", "b"}, {"/in/a.xlsx"}), ({"b"}, {"/in/b.xlsx"})]
+    assert {(r.pipeline_name, r.status, r.attempt) for r in ingest.last_report(store).collect()} == {("a", "loaded", 1), ("b", "loaded", 2)}
